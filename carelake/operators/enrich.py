@@ -151,3 +151,11 @@ LEFT JOIN (SELECT patient_id, {dsql.money_sum('claim_amount')} / count(*) AS avg
            FROM cc GROUP BY patient_id) m ON m.patient_id = r.patient_id
 """
 )
+
+_BEFORE_CUTOFF = "(SELECT * FROM {t} WHERE received_at < TIMESTAMPTZ '2024-01-01 00:00:00+00')"
+
+PATIENT_TOTALS_AS_OF_SQL = (
+    PATIENT_TOTALS_SQL.replace("FROM patients p\n", "FROM " + _BEFORE_CUTOFF.format(t="patients") + " p\n")
+    .replace("FROM claims\n", "FROM " + _BEFORE_CUTOFF.format(t="claims") + "\n")
+    .replace("FROM procedures\n", "FROM " + _BEFORE_CUTOFF.format(t="procedures") + "\n")
+)

@@ -92,8 +92,8 @@ SELECT month, total_claims, total_revenue, total_revenue / total_claims AS avg_c
        total_revenue / unique_patients AS revenue_per_patient
 FROM (SELECT strftime(claim_date, '%Y-%m') AS month, count(*)::BIGINT AS total_claims,
              {dsql.money_sum('claim_amount')} AS total_revenue, count(DISTINCT patient_id)::BIGINT AS unique_patients,
-             count_if(claim_status = 'APPROVED')::BIGINT AS approved_claims,
-             count_if(claim_status = 'DENIED')::BIGINT AS denied_claims
+             count(*) FILTER (WHERE claim_status = 'APPROVED')::BIGINT AS approved_claims,
+             count(*) FILTER (WHERE claim_status = 'DENIED')::BIGINT AS denied_claims
       FROM ce GROUP BY 1)
 """,
     enriched=True,

@@ -308,19 +308,19 @@ rf AS (
   FROM procedures)
 SELECT 'patients' AS feed, rule, failed_rows, total_rows FROM (
   SELECT unnest(['id_present','not_excluded','first_name_present','last_name_present','age_in_range']) AS rule,
-         unnest([count_if(NOT id_present), count_if(NOT not_excluded), count_if(NOT first_name_present),
-                 count_if(NOT last_name_present), count_if(NOT age_in_range)])::BIGINT AS failed_rows,
+         unnest([count(*) FILTER (WHERE NOT id_present), count(*) FILTER (WHERE NOT not_excluded), count(*) FILTER (WHERE NOT first_name_present),
+                 count(*) FILTER (WHERE NOT last_name_present), count(*) FILTER (WHERE NOT age_in_range)])::BIGINT AS failed_rows,
          count(*)::BIGINT AS total_rows FROM pf)
 UNION ALL
 SELECT 'claims', rule, failed_rows, total_rows FROM (
   SELECT unnest(['claim_id_present','patient_id_present','amount_in_range','date_valid','status_known']) AS rule,
-         unnest([count_if(NOT claim_id_present), count_if(NOT patient_id_present), count_if(NOT amount_in_range),
-                 count_if(NOT date_valid), count_if(NOT status_known)])::BIGINT AS failed_rows,
+         unnest([count(*) FILTER (WHERE NOT claim_id_present), count(*) FILTER (WHERE NOT patient_id_present), count(*) FILTER (WHERE NOT amount_in_range),
+                 count(*) FILTER (WHERE NOT date_valid), count(*) FILTER (WHERE NOT status_known)])::BIGINT AS failed_rows,
          count(*)::BIGINT AS total_rows FROM cf)
 UNION ALL
 SELECT 'procedures', rule, failed_rows, total_rows FROM (
   SELECT unnest(['procedure_id_present','patient_id_present','code_present','date_valid']) AS rule,
-         unnest([count_if(NOT procedure_id_present), count_if(NOT patient_id_present), count_if(NOT code_present),
-                 count_if(NOT date_valid)])::BIGINT AS failed_rows,
+         unnest([count(*) FILTER (WHERE NOT procedure_id_present), count(*) FILTER (WHERE NOT patient_id_present), count(*) FILTER (WHERE NOT code_present),
+                 count(*) FILTER (WHERE NOT date_valid)])::BIGINT AS failed_rows,
          count(*)::BIGINT AS total_rows FROM rf)
 """

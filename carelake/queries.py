@@ -9,11 +9,12 @@ returns the result without collecting it. Dates default to
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from carelake.operators import enrich, metrics, quality
+from carelake.operators import analytics, enrich, history, metrics, quality
 from carelake.rules import REPORT_DATE
 from carelake.sources import read_feed
 
@@ -21,12 +22,23 @@ from carelake.sources import read_feed
 class Clean:
     """The three clean tables of one feed folder, built lazily from the same reads."""
 
-    def __init__(self, spark: SparkSession, root: str, as_of: date = REPORT_DATE):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        as_of: date = REPORT_DATE,
+        received_before: datetime | None = None,
+    ):
         self.spark, self.root, self.as_of = spark, root, as_of
         self.patients_raw = read_feed(spark, root, "patients")
         self.claims_raw = read_feed(spark, root, "claims")
         self.procedures_raw = read_feed(spark, root, "procedures")
         self.exclusions = read_feed(spark, root, "exclusions")
+        if received_before is not None:
+            cutoff = F.lit(received_before).cast("timestamp")
+            self.patients_raw = self.patients_raw.where(F.col("received_at") < cutoff)
+            self.claims_raw = self.claims_raw.where(F.col("received_at") < cutoff)
+            self.procedures_raw = self.procedures_raw.where(F.col("received_at") < cutoff)
 
     @property
     def patients(self) -> DataFrame:
@@ -125,3 +137,133 @@ def feed_validation_report(spark: SparkSession, root: str) -> DataFrame:
     """Per feed and rule, the raw rows failing it."""
     c = Clean(spark, root)
     return quality.feed_validation_report(c.patients_raw, c.exclusions, c.claims_raw, c.procedures_raw)
+
+
+def top_procedure_codes(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 most performed codes among analysed procedures."""
+    c = Clean(spark, root)
+    return analytics.top_procedure_codes(c.patients, c.procedures)
+
+
+def top_codes_per_state(spark: SparkSession, root: str) -> DataFrame:
+    """The five most performed codes per patient state."""
+    c = Clean(spark, root)
+    return analytics.top_codes_per_state(c.patients, c.procedures)
+
+
+def code_year_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Procedure counts per code and care year."""
+    return analytics.code_year_pivot(Clean(spark, root).procedures)
+
+
+def procedure_code_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Code pairs performed on one patient's care day."""
+    return analytics.procedure_code_pairs(Clean(spark, root).procedures)
+
+
+def claim_running_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per-patient running claim number and total in care-date order."""
+    return analytics.claim_running_totals(Clean(spark, root).claims)
+
+
+def claim_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per-patient gaps between care dates."""
+    return analytics.claim_gaps(Clean(spark, root).claims)
+
+
+def top_patients_per_state(spark: SparkSession, root: str) -> DataFrame:
+    """The ten patients of highest lifetime value per state."""
+    return analytics.top_patients_per_state(Clean(spark, root).summary())
+
+
+def care_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Care episodes split by gaps over 30 days."""
+    c = Clean(spark, root)
+    return analytics.care_episodes(c.claims, c.procedures)
+
+
+def claims_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Claims and revenue for every subset of state, age group and gender."""
+    return analytics.claims_cube(Clean(spark, root).enriched())
+
+
+def monthly_state_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly claim metrics per state."""
+    return analytics.monthly_state_metrics(Clean(spark, root).enriched())
+
+
+def risk_tier_history(spark: SparkSession, root: str) -> DataFrame:
+    """Year-end cumulative claim totals and risk tiers 2020 to 2024."""
+    c = Clean(spark, root)
+    return analytics.risk_tier_history(c.patients, c.claims)
+
+
+def monthly_seasonality(spark: SparkSession, root: str) -> DataFrame:
+    """Month-over-month revenue change and seasonal index."""
+    return analytics.monthly_seasonality(metrics.monthly_metrics(Clean(spark, root).enriched()))
+
+
+def amount_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Claims far above their care month's median amount."""
+    return analytics.amount_outliers(Clean(spark, root).enriched())
+
+
+def code_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Codes with more than one standardised name."""
+    return analytics.code_name_conflicts(Clean(spark, root).procedures)
+
+
+def same_day_match_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per month, the share of enriched claims with a same-day procedure."""
+    return analytics.same_day_match_rate(Clean(spark, root).enriched())
+
+
+def denial_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Denial rate of decided claims by age group and amount band."""
+    return analytics.denial_rates(Clean(spark, root).enriched())
+
+
+def late_claims(spark: SparkSession, root: str) -> DataFrame:
+    """Per care month, clean claims that arrived late."""
+    return analytics.late_claims(Clean(spark, root).claims)
+
+
+def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Clean-claim revenue by whether and why it reaches the enriched claims."""
+    c = Clean(spark, root)
+    return analytics.revenue_reconciliation(c.patients_raw, c.exclusions, c.patients, c.claims)
+
+
+def exclusion_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Per issue type, excluded roster patients and their clean claims."""
+    c = Clean(spark, root)
+    return analytics.exclusion_impact(c.patients_raw, c.exclusions, c.claims)
+
+
+def duplicate_patients(spark: SparkSession, root: str) -> DataFrame:
+    """Patient ids repeated in the clean roster."""
+    return analytics.duplicate_patients(Clean(spark, root).patients)
+
+
+def claims_exact_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct raw claim rows with their copy counts."""
+    return analytics.claims_exact_dedup(read_feed(spark, root, "claims"))
+
+
+def patient_history(spark: SparkSession, root: str) -> DataFrame:
+    """Type-2 history of roster attributes."""
+    return history.patient_history(read_feed(spark, root, "patients"))
+
+
+def claim_adjudication_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Per claim, its status sequence and time to decision."""
+    return history.claim_adjudication_timeline(read_feed(spark, root, "claims"))
+
+
+# Cut-off of the published point-in-time summary example.
+SUMMARY_CUTOFF = datetime(2024, 1, 1, tzinfo=timezone.utc)
+
+
+def patient_summary_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Patient summary from only the rows received before the cut-off."""
+    return Clean(spark, root, received_before=SUMMARY_CUTOFF).summary()
