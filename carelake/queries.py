@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators import analytics, enrich, history, metrics, quality
+from carelake.plans import batch_job, catalog, lake
 from carelake.rules import REPORT_DATE
+from carelake.session import fresh_dir
 from carelake.sources import read_feed
 
 
@@ -267,3 +269,27 @@ SUMMARY_CUTOFF = datetime(2024, 1, 1, tzinfo=timezone.utc)
 def patient_summary_as_of(spark: SparkSession, root: str) -> DataFrame:
     """Patient summary from only the rows received before the cut-off."""
     return Clean(spark, root, received_before=SUMMARY_CUTOFF).summary()
+
+
+def etl_full_run(spark: SparkSession, root: str) -> DataFrame:
+    """The whole batch job from the Parquet feeds into a fresh lake folder; returns row counts."""
+    target = fresh_dir(spark, "lake")
+    return batch_job.run_from_parquet(spark, root, target, REPORT_DATE)
+
+
+def publish_lake(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the nine datasets and report rows per dataset and partition found on read-back."""
+    target = fresh_dir(spark, "lake")
+    batch_job.run_from_parquet(spark, root, target, REPORT_DATE)
+    return lake.partition_counts(spark, target)
+
+
+LAKE_DATABASE = "carelake_lake"
+
+
+def register_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the nine datasets, register them as tables, and report what the catalog reads."""
+    target = fresh_dir(spark, "lake")
+    batch_job.run_from_parquet(spark, root, target, REPORT_DATE)
+    catalog.register_datasets(spark, target, LAKE_DATABASE, f"{target}/_catalog/{LAKE_DATABASE}.db")
+    return catalog.registered_tables(spark, LAKE_DATABASE)
