@@ -43,7 +43,7 @@ def read_csv_feed(
     """Read every CSV file under ``path`` and bind columns by header name.
 
     Values stay text apart from the schema's non-text columns, which are cast.
-    An empty field reads as NULL. Columns a file has beyond the schema are
+    An empty field, quoted or not, reads as NULL. Columns a file has beyond the schema are
     ignored. The returned DataFrame raises :class:`MissingColumnError` when it
     is evaluated over a file whose header lacks a required column; call
     :func:`check_headers` to fail before any other work.
@@ -76,7 +76,10 @@ def read_csv_feed(
         ).otherwise(
             F.raise_error(F.concat(F.lit(f"missing column {f.name} in "), F.col("file")))
         )
-        picked.append(value.cast(f.dataType).alias(f.name))
+        if isinstance(f.dataType, T.StringType):
+            picked.append(F.nullif(value, F.lit("")).alias(f.name))
+        else:
+            picked.append(F.nullif(value, F.lit("")).cast(f.dataType).alias(f.name))
     return rows.select(*picked)
 
 
