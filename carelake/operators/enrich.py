@@ -60,8 +60,20 @@ def patient_summary(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """One row per clean roster row with claim and procedure totals, risk tier and value."""
-    joined = patients_clean.join(claim_rollup(claims_clean), "patient_id", "left").join(
-        procedure_rollup(procedures_clean), "patient_id", "left"
+    return summary_from_rollups(
+        patients_clean, claim_rollup(claims_clean), procedure_rollup(procedures_clean), rules
+    )
+
+
+def summary_from_rollups(
+    patients_clean: DataFrame,
+    claim_totals: DataFrame,
+    procedure_totals: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Patient summary rows from roster rows and per-patient claim and procedure roll-ups."""
+    joined = patients_clean.join(claim_totals, "patient_id", "left").join(
+        procedure_totals, "patient_id", "left"
     )
     total = F.col("claim_total_exact").cast("double")
     n_proc = F.coalesce(F.col("total_procedures"), F.lit(0).cast("bigint"))

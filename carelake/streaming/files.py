@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from carelake.sources import CLAIMS_SCHEMA
@@ -16,12 +17,23 @@ def claim_file_stream(
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Raw claims rows from every file delivered under ``source_dir``, with the schema declared.
+    """Raw claims rows from every file delivered under ``source_dir``, with the schema declared."""
+    return feed_file_stream(spark, source_dir, CLAIMS_SCHEMA, fmt, max_files_per_trigger)
+
+
+def feed_file_stream(
+    spark: SparkSession,
+    source_dir: str,
+    schema: T.StructType,
+    fmt: str = "parquet",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Raw feed rows from every file delivered under ``source_dir``, with ``schema`` declared.
 
     ``fmt`` is ``parquet`` or ``csv`` (CSV files carry a header and are bound
     positionally to the declared column order). Subfolders are read too.
     """
-    reader = spark.readStream.schema(CLAIMS_SCHEMA).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "csv":
