@@ -14,7 +14,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.operators import analytics, enrich, history, metrics, quality
+from carelake.operators import analytics, approx, enrich, graph, history, metrics, models, patterns, quality
 from carelake.plans import batch_job, catalog, lake
 from carelake.rules import REPORT_DATE
 from carelake.session import fresh_dir
@@ -293,3 +293,56 @@ def register_catalog(spark: SparkSession, root: str) -> DataFrame:
     batch_job.run_from_parquet(spark, root, target, REPORT_DATE)
     catalog.register_datasets(spark, target, LAKE_DATABASE, f"{target}/_catalog/{LAKE_DATABASE}.db")
     return catalog.registered_tables(spark, LAKE_DATABASE)
+
+
+def approx_unique_patients_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct patients per care month and state."""
+    return approx.approx_unique_patients_monthly(Clean(spark, root).enriched())
+
+
+def approx_amount_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate claim amount percentiles per state."""
+    return approx.approx_amount_percentiles(Clean(spark, root).enriched())
+
+
+def claims_audit_sample(spark: SparkSession, root: str) -> DataFrame:
+    """A reproducible 1% sample of clean claims per status."""
+    return approx.claims_audit_sample(Clean(spark, root).claims)
+
+
+def approx_top_patients_by_claims(spark: SparkSession, root: str) -> DataFrame:
+    """Patients holding at least 0.1% of all clean claims."""
+    return approx.heavy_hitter_patients(Clean(spark, root).claims)
+
+
+def patient_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Roster records linked into identity clusters."""
+    return graph.patient_identity_clusters(Clean(spark, root).patients)
+
+
+def code_pathway_rank(spark: SparkSession, root: str) -> DataFrame:
+    """PageRank of procedure codes over care transitions."""
+    return graph.code_pathway_rank(Clean(spark, root).procedures)
+
+
+def frequent_procedure_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Code sets in at least 0.2% of visits."""
+    return patterns.frequent_procedure_sets(Clean(spark, root).procedures)
+
+
+def claim_denial_model(spark: SparkSession, root: str) -> DataFrame:
+    """Train the denial model, save it and the scores, and return the saved scores."""
+    out = fresh_dir(spark, "denial-model")
+    scores = models.claim_denial_model(Clean(spark, root).enriched(), f"{out}/model")
+    scores.write.mode("overwrite").parquet(f"{out}/scores")
+    return spark.read.parquet(f"{out}/scores")
+
+
+def patient_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Patient segments by claim value, procedures, age and recency."""
+    return models.patient_segments(Clean(spark, root).summary(), REPORT_DATE)
+
+
+def monthly_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Six-month revenue and claim volume forecast."""
+    return models.monthly_revenue_forecast(metrics.monthly_metrics(Clean(spark, root).enriched()))
