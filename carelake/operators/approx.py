@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carelake.functions import duckdb_sql as _dsql
 from carelake.functions.parse import month_label
 
 
@@ -100,7 +101,6 @@ def heavy_hitter_patients(claims_clean: DataFrame, share: float = 0.001) -> Data
 
 
 # Reference SQL (DuckDB): the heavy hitters, counted exactly.
-from carelake.functions import duckdb_sql as _dsql  # noqa: E402
 
 HEAVY_HITTER_PATIENTS_SQL = _dsql.with_clean(
     """

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carelake.functions import duckdb_sql as _dsql
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -174,7 +176,6 @@ def partition_counts(spark: SparkSession, target_root: str, names: list[str] | N
 
 
 # Reference SQL (DuckDB, raw tables as views): rows per published dataset and partition.
-from carelake.functions import duckdb_sql as _dsql  # noqa: E402
 
 _PART = "coalesce(nullif(CAST({c} AS VARCHAR), ''), 'NULL')"
 
