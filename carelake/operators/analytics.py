@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.functions import duckdb_sql as dsql
+from carelake.session import shared_dir
 from carelake.functions.parse import amount_band, money, month_label, risk_tier
 
 TOP_K_BUCKETS = 64
@@ -353,41 +354,61 @@ def monthly_seasonality(monthly_metrics: DataFrame) -> DataFrame:
     )
 
 
-def _lower_median(values: DataFrame, group: str, value: str, out: str) -> DataFrame:
-    """Per group, the value at 1-based position ceil(n/2) of its sorted values.
+def _lower_median(hist: DataFrame, group: str, value: str, out: str) -> DataFrame:
+    """Per group, the value at 1-based position ceil(n/2) of its sorted non-negative values.
 
-    Values are first counted per (group, value); a running count over the
-    distinct values of each group then locates the median, so no task ever
-    buffers the raw rows of a group.
+    ``hist`` holds (group, value, c): how many rows of the group have that
+    value. Two levels, so no task sorts a group's rows: counts per whole-unit
+    bucket (floor of the value) and a running count over a group's buckets
+    find the bucket holding the median position; then a running count over
+    that bucket's distinct values finds the median. Each window is bounded by
+    the value range, not by the row count.
     """
-    counts = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy(group).orderBy(value)
-    cum = counts.select(
+    h = hist.withColumn("_b", F.floor(value))
+    buckets = h.groupBy(group, "_b").agg(F.sum("c").alias("bc"))
+    w = Window.partitionBy(group).orderBy("_b")
+    cum = buckets.select(
         group,
-        value,
-        F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("cum"),
-        F.sum("c").over(Window.partitionBy(group)).alias("n"),
+        "_b",
+        "bc",
+        F.sum("bc").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("cum"),
+        F.sum("bc").over(Window.partitionBy(group)).alias("n"),
     )
-    return (
-        cum.where(F.col("cum") >= F.ceil(F.col("n") / 2))
-        .groupBy(group)
-        .agg(F.min(value).alias(out))
+    position = F.ceil(F.col("n") / 2)
+    before = F.col("cum") - F.col("bc")
+    target = cum.where((before < position) & (F.col("cum") >= position)).select(
+        group, "_b", (position - before).alias("_k")
     )
+    inside = h.join(target, [group, "_b"])
+    wi = Window.partitionBy(group).orderBy(value)
+    ranked = inside.select(group, value, "_k", F.sum("c").over(wi.rowsBetween(Window.unboundedPreceding, 0)).alias("cum"))
+    return ranked.where(F.col("cum") >= F.col("_k")).groupBy(group).agg(F.min(value).alias(out))
 
 
 def amount_outliers(claims_enriched: DataFrame, threshold: float = 10.0) -> DataFrame:
-    """Dated enriched claims whose amount exceeds the month median by more than ``threshold`` MADs."""
+    """Dated enriched claims whose amount exceeds the month median by more than ``threshold`` MADs.
+
+    The median and the median absolute deviation of each month are computed
+    from one histogram of (month, exact amount) counts, bounded by the value
+    range. The histogram is checkpointed to the shared checkpoint folder, so
+    every later step reads it instead of re-deriving the enriched claims,
+    which are read once more only to flag outliers.
+    """
     dated = claims_enriched.where(F.col("claim_date").isNotNull()).select(
         "claim_id", "patient_id", "claim_amount", month_label("claim_date").alias("month"),
         money("claim_amount").alias("m"),
     )
-    med = _lower_median(dated, "month", "m", "med")
-    dev = dated.join(med, "month").select("month", F.abs(F.col("m") - F.col("med")).alias("d"))
-    mad = _lower_median(dev, "month", "d", "mad")
-    stats = med.join(mad, "month").where(F.col("mad") > 0)
-    flagged = dated.join(stats, "month").where(
-        F.col("m") > F.col("med") + F.lit(threshold) * F.col("mad")
+    shared_dir(claims_enriched.sparkSession)
+    hist = dated.groupBy("month", "m").agg(F.count(F.lit(1)).alias("c")).checkpoint()
+    med = _lower_median(hist, "month", "m", "med")
+    deviations = (
+        hist.join(med, "month")
+        .groupBy("month", F.abs(F.col("m") - F.col("med")).alias("d"))
+        .agg(F.sum("c").alias("c"))
     )
+    mad = _lower_median(deviations, "month", "d", "mad")
+    stats = med.join(mad, "month").where(F.col("mad") > 0)
+    flagged = dated.join(stats, "month").where(F.col("m") > F.col("med") + F.lit(threshold) * F.col("mad"))
     return flagged.select(
         "claim_id",
         "patient_id",

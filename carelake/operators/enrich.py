@@ -5,10 +5,11 @@ join can never multiply rows; only repeated roster rows do, by design.
 
 Skew: one patient may hold a large share of all claims and procedures. The
 roll-ups aggregate map-side before the shuffle, so the hot patient costs one
-partial row per task. The two row-level joins to the roster are single
-sort-merge joins whose sides are both shuffle stages, the shape adaptive
-execution's skew-join handling splits; the same-day procedure count is joined
-on (patient, day), which spreads a hot patient over its care days.
+partial row per task. The two row-level joins to the roster are salted joins
+(:mod:`carelake.operators.joins`): hot patients found from a sample have their
+rows spread over several tasks, and only their roster rows are replicated.
+The same-day procedure count is joined on (patient, day), which spreads a hot
+patient over its care days.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions import duckdb_sql as dsql
 from carelake.functions.parse import age_group, money, month_label, risk_tier
+from carelake.operators.joins import salted_join
 from carelake.rules import DEFAULT_RULES, Rules
 
 
@@ -103,7 +105,7 @@ def claims_enriched(
     daily = daily_procedure_counts(procedures_clean).withColumnRenamed("procedure_date", "claim_date")
     with_daily = claims_clean.join(daily, ["patient_id", "claim_date"], "left")
     demographics = patients_clean.select("patient_id", "age", "gender", "city", "state")
-    joined = with_daily.join(demographics, "patient_id", "inner")
+    joined = salted_join(with_daily, demographics, "patient_id", "inner", detect_from=claims_clean)
     related = F.coalesce(F.col("related_procedures"), F.lit(0).cast("bigint"))
     return joined.select(
         *[F.col(c) for c in claims_clean.columns],
@@ -137,7 +139,7 @@ def procedure_analytics(
     patient_side = patients_clean.select("patient_id", "age", "gender").join(
         patient_claim_means(claims_clean), "patient_id", "left"
     )
-    joined = procedures_clean.join(patient_side, "patient_id", "inner")
+    joined = salted_join(procedures_clean, patient_side, "patient_id", "inner")
     return joined.select(
         *[F.col(c) for c in procedures_clean.columns],
         "age",
