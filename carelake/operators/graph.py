@@ -84,23 +84,22 @@ def code_transitions(procedures_clean: DataFrame) -> DataFrame:
 
 
 def code_pathway_rank(
-    procedures_clean: DataFrame, damping: float = 0.85, tolerance: float = 1e-12
+    procedures_clean: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, rounds_per_job: int = 4
 ) -> DataFrame:
     """PageRank of procedure codes over the transition graph, run to convergence.
 
     Edge weights are normalised per source; codes without out-edges spread
     their rank evenly over all codes; ranks sum to 1. The graph has one node
-    per code, bounded by the catalogue, and each round is a join and an
-    aggregate over its edges. Rounds repeat until the largest change of any
-    rank is below ``tolerance``. Each round's ranks (one row per code) are
-    checkpointed, so a round's plan starts from stored ranks instead of
-    re-deriving every earlier round.
+    per code, bounded by the catalogue. A round is one join of the ranks with
+    the edges and one aggregate: codes without out-edges send their rank along
+    an edge to a NULL destination, and that total is spread evenly by a window
+    over the aggregated ranks (one row per code). Each round therefore reads
+    the previous ranks once, so ``rounds_per_job`` rounds run as one job before
+    the ranks are checkpointed and the largest change of the last round is
+    compared with ``tolerance``.
     """
     edges = code_transitions(procedures_clean)
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
-    probs = edges.join(out_weight, "src").select(
-        "src", "dst", (F.col("weight") / F.col("out_weight")).alias("p")
-    ).checkpoint()
     nodes = (
         procedures_clean.where(F.col("procedure_date").isNotNull())
         .select(F.col("procedure_code").alias("code"))
@@ -112,23 +111,38 @@ def code_pathway_rank(
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("code").alias("procedure_code"), F.lit(0.0).alias("rank"), "out_weight")
-    dangling_nodes = nodes.where(F.col("out_weight") == 0).select("code")
+    to_codes = edges.join(out_weight, "src").select(
+        "src", "dst", (F.col("weight") / F.col("out_weight")).alias("p")
+    )
+    to_everyone = nodes.where(F.col("out_weight") == 0).select(
+        F.col("code").alias("src"), F.lit(None).cast("string").alias("dst"), F.lit(1.0).alias("p")
+    )
+    probs = to_codes.unionByName(to_everyone).checkpoint()
+    zero_inflow = nodes.select(F.col("code").alias("dst"), F.lit(0.0).alias("inflow"))
+    everyone = Window.partitionBy()
+
+    def one_round(ranks: DataFrame) -> DataFrame:
+        sent = ranks.join(probs, ranks["code"] == probs["src"]).select(
+            "dst", (F.col("rank") * F.col("p")).alias("inflow")
+        )
+        received = sent.unionByName(zero_inflow).groupBy("dst").agg(F.sum("inflow").alias("inflow"))
+        dangling = F.coalesce(F.max(F.when(F.col("dst").isNull(), F.col("inflow"))).over(everyone), F.lit(0.0))
+        return received.select(
+            F.col("dst").alias("code"),
+            (F.lit((1 - damping) / n) + F.lit(damping) * (F.col("inflow") + dangling / n)).alias("rank"),
+        ).where(F.col("code").isNotNull())
+
     ranks = nodes.select("code", F.lit(1.0 / n).alias("rank")).checkpoint()
     while True:
-        dangling = ranks.join(dangling_nodes, "code").select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-        spread = ranks.join(probs, ranks["code"] == probs["src"]).groupBy("dst").agg(
-            F.sum(F.col("rank") * F.col("p")).alias("inflow")
-        )
-        new = nodes.join(spread, nodes["code"] == spread["dst"], "left").select(
-            "code",
-            (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + dangling / n))
-            .alias("rank"),
-        )
-        new = new.checkpoint()
-        delta = new.join(ranks.withColumnRenamed("rank", "before"), "code").select(
-            F.max(F.abs(F.col("rank") - F.col("before")))
-        ).first()[0]
-        ranks = new
+        for _ in range(rounds_per_job - 1):
+            ranks = one_round(ranks)
+        before = ranks
+        ranks = one_round(before)
+        compared = ranks.join(before.withColumnRenamed("rank", "before"), "code").select(
+            "code", "rank", F.abs(F.col("rank") - F.col("before")).alias("change")
+        ).checkpoint()
+        ranks = compared.select("code", "rank")
+        delta = compared.select(F.max("change")).first()[0]
         if delta is None or delta < tolerance:
             break
     return ranks.join(nodes, "code").select(F.col("code").alias("procedure_code"), "rank", "out_weight")
