@@ -216,3 +216,17 @@ def test_failure_reports_nothing(spark, feeds):
     with pytest.raises(Exception):
         batch_job.run_job(spark, broken, fresh_dir(spark, "golden-broken"), AS_OF)
 
+
+
+def test_command_line_over_raw_zone(spark, feeds, capsys):
+    """The golden rows laid out as a raw zone of CSV files, run through the command-line entry."""
+    from carelake.__main__ import main
+
+    src = fresh_dir(spark, "golden-raw-zone")
+    for name, df in feeds.items():
+        df.coalesce(1).write.options(header="true", escape='"', ignoreLeadingWhiteSpace="false",
+                                     ignoreTrailingWhiteSpace="false").csv(f"{src}/{batch_job.RAW_ZONE[name]}/{name}.csv")
+    target = fresh_dir(spark, "golden-raw-zone-lake")
+    main(["--source", src, "--target", target, "--format", "raw-zone", "--as-of", "2024-03-01"])
+    out = dict(line.split("\t")[0::2] for line in capsys.readouterr().out.strip().splitlines())
+    assert out["patients_clean"] == "6" and out["claims_clean"] == "7" and out["risk_metrics"] == "3"
