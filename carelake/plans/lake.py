@@ -120,6 +120,16 @@ LAYOUT: tuple[Dataset, ...] = (
 
 BY_NAME = {d.name: d for d in LAYOUT}
 
+# Raw rows rejected by the clean datasets, with their reasons, kept for review.
+QUARANTINE = {"claims": "quarantine/claims", "procedures": "quarantine/procedures"}
+
+
+def write_quarantine(rejects: DataFrame, target_root: str, feed: str, mode: str = "overwrite") -> str:
+    """Write rejected raw rows of ``feed`` (with their ``reasons``) to the quarantine zone."""
+    path = f"{target_root.rstrip('/')}/{QUARANTINE[feed]}"
+    rejects.write.mode(mode).parquet(path)
+    return path
+
 
 def dataset_path(target_root: str, name: str) -> str:
     return f"{target_root.rstrip('/')}/{BY_NAME[name].path}"

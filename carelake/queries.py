@@ -126,13 +126,17 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def claim_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Raw claims the clean claims drop, with reasons."""
-    return quality.claim_rejects(read_feed(spark, root, "claims"))
+    """Raw claims the clean claims drop, with reasons, written to a quarantine dataset and read back."""
+    target = fresh_dir(spark, "quarantine")
+    path = lake.write_quarantine(quality.claim_rejects(read_feed(spark, root, "claims")), target, "claims")
+    return spark.read.parquet(path)
 
 
 def procedure_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Raw procedures the clean procedures drop, with reasons."""
-    return quality.procedure_rejects(read_feed(spark, root, "procedures"))
+    """Raw procedures the clean procedures drop, with reasons, written to a quarantine dataset and read back."""
+    target = fresh_dir(spark, "quarantine")
+    path = lake.write_quarantine(quality.procedure_rejects(read_feed(spark, root, "procedures")), target, "procedures")
+    return spark.read.parquet(path)
 
 
 def feed_validation_report(spark: SparkSession, root: str) -> DataFrame:

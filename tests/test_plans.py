@@ -10,7 +10,7 @@ from tests.conftest import data_root
 LAZY_JOBS = [
     q.patients_clean, q.claims_clean, q.procedures_clean, q.patient_summary, q.claims_enriched,
     q.procedure_analytics, q.monthly_metrics, q.state_analysis, q.risk_metrics, q.run_counts,
-    q.conform_claims, q.quality_scores, q.claim_rejects, q.procedure_rejects, q.feed_validation_report,
+    q.conform_claims, q.quality_scores, q.feed_validation_report,
     q.top_procedure_codes, q.top_codes_per_state, q.code_year_pivot, q.procedure_code_pairs,
     q.claim_running_totals, q.claim_gaps, q.top_patients_per_state, q.care_episodes, q.claims_cube,
     q.monthly_state_metrics, q.risk_tier_history, q.monthly_seasonality, q.amount_outliers,
