@@ -50,43 +50,60 @@ def salted_join(
     detect_from: DataFrame | None = None,
     min_sampled: int = 32,
 ) -> DataFrame:
-    """``big.join(small, key, how)`` with hot keys of ``big`` split over salt buckets.
+    """``big.join(small, key, how)`` with the hot keys of ``big`` split over salt buckets.
 
-    ``how`` is ``inner`` or ``left`` (``big`` on the left). A hot key with
-    sampled share s is split into ceil(s / share) buckets, so each bucket
-    holds about ``share`` of the rows. ``detect_from`` is a cheaper input with
-    the same key distribution to sample instead of ``big``. Building the join
-    runs the (sampled) detection once.
+    ``how`` is ``inner`` or ``left`` (``big`` on the left). Rows of keys that
+    are not hot take the plain join, where Spark may still broadcast a small
+    ``small`` and no key dominates a task. Rows of hot keys are spread over
+    ceil(s / share) buckets (s: the key's sampled share) by a hash of the row,
+    and only those keys' rows of ``small`` are replicated once per bucket.
+    Both parts read the same ``big`` plan, so its shuffles are shared.
+    ``detect_from`` is a cheaper input with the same key distribution to
+    sample instead of ``big``.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    shared_dir(big.sparkSession)
-    found = hot_keys(detect_from if detect_from is not None else big, key, share, fraction, min_sampled).select(
-        key, F.ceil(F.col("_share") / F.lit(share)).cast("int").alias("_splits")
-    )
-    # The hot-key list is found once, stored in the shared checkpoint folder,
-    # and read by every use of this join, however often a plan repeats it.
-    hot = F.broadcast(found.checkpoint())
-    big_cols = [F.col(c) for c in big.columns]
-    salted_big = (
-        big.join(hot, key, "left")
-        .withColumn(
-            "_salt",
-            F.when(F.col("_splits").isNotNull(), F.pmod(F.xxhash64(*big_cols), F.col("_splits").cast("long"))).otherwise(
-                F.lit(0).cast("long")
-            ),
-        )
-        .drop("_splits")
+    hot = F.broadcast(
+        _stored_hot_keys(detect_from if detect_from is not None else big, key, share, fraction, min_sampled)
     )
+    cold = big.join(hot, key, "left_anti").join(small, key, how)
+    hot_rows = big.join(hot, key, "inner")
+    salted_big = hot_rows.withColumn(
+        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.col("_splits").cast("long"))
+    ).drop("_splits")
     replicated_small = (
-        small.join(hot, key, "left")
-        .withColumn(
-            "_salt",
-            F.explode(F.sequence(F.lit(0).cast("long"), (F.coalesce(F.col("_splits"), F.lit(1)) - 1).cast("long"))),
-        )
+        small.join(hot, key, "inner")
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), (F.col("_splits") - 1).cast("long"))))
         .drop("_splits")
     )
-    return salted_big.join(replicated_small, [key, "_salt"], how).drop("_salt")
+    hot_part = salted_big.join(replicated_small, [key, "_salt"], how).drop("_salt")
+    return cold.unionByName(hot_part)
+
+
+# Hot-key lists already stored in this process, by input plan and settings.
+# A stale list (the input's files changed since) can only make a join less
+# balanced, never change its result, because every key is joined correctly
+# whether or not it is salted.
+_STORED: dict[tuple, DataFrame] = {}
+
+
+def _stored_hot_keys(
+    detect_from: DataFrame, key: str, share: float, fraction: float, min_sampled: int
+) -> DataFrame:
+    """The hot-key list with split counts, found once and stored in the shared checkpoint folder.
+
+    Every use of the join, however often a plan repeats it, reads the stored
+    list instead of re-running the sampled detection.
+    """
+    spark = detect_from.sparkSession
+    shared_dir(spark)
+    cache_key = (id(spark), detect_from.select(key).semanticHash(), key, share, fraction, min_sampled)
+    if cache_key not in _STORED:
+        found = hot_keys(detect_from, key, share, fraction, min_sampled).select(
+            key, F.ceil(F.col("_share") / F.lit(share)).cast("int").alias("_splits")
+        )
+        _STORED[cache_key] = found.checkpoint()
+    return _STORED[cache_key]
 
 
 def splits_for(share_of_rows: float, share: float = 0.001) -> int:
