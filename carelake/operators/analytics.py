@@ -827,3 +827,32 @@ CLAIM_COPIES_SQL = """
 SELECT claim_id, patient_id, claim_amount, claim_date, claim_status, received_at, source_file, count(*)::BIGINT AS copies
 FROM claims GROUP BY ALL
 """
+
+
+def claim_arrival_lag(claims_clean: DataFrame, late_after_days: int = 60, accuracy: int = 10_000) -> DataFrame:
+    """Per submitter: how long clean dated claims take to arrive after their care date.
+
+    The submitter is the text after the last ``_s`` and before ``.csv`` in the
+    delivered file name (rows without one form the NULL submitter). Lag
+    percentiles are approximate (rank error at most n/accuracy) from a bounded
+    quantile summary per submitter; counts, the maximum and the late share are
+    exact. Use it to choose the delay of an arrival watermark.
+    """
+    sender = F.when(F.col("source_file").rlike(r"_s.*\.csv"), F.regexp_extract("source_file", r"^.*_s(.*?)\.csv", 1))
+    lag = F.datediff(utc_date("received_at"), F.col("claim_date"))
+    rows = claims_clean.where(F.col("claim_date").isNotNull()).select(sender.alias("sender"), lag.alias("lag"))
+    agg = rows.groupBy("sender").agg(
+        F.count(F.lit(1)).alias("claims"),
+        F.percentile_approx("lag", [0.5, 0.9, 0.99], accuracy).alias("q"),
+        F.max("lag").alias("max_lag_days"),
+        F.count_if(F.col("lag") > late_after_days).alias("late_claims"),
+    )
+    return agg.select(
+        "sender",
+        "claims",
+        F.col("q")[0].alias("p50_lag_days"),
+        F.col("q")[1].alias("p90_lag_days"),
+        F.col("q")[2].alias("p99_lag_days"),
+        "max_lag_days",
+        (F.col("late_claims") / F.col("claims")).alias("late_share"),
+    )

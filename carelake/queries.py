@@ -350,3 +350,8 @@ def patient_segments(spark: SparkSession, root: str) -> DataFrame:
 def monthly_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Six-month revenue and claim volume forecast."""
     return models.monthly_revenue_forecast(metrics.monthly_metrics(Clean(spark, root).enriched()))
+
+
+def claim_arrival_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per submitter, the distribution of arrival lag after the care date."""
+    return analytics.claim_arrival_lag(Clean(spark, root).claims)

@@ -171,3 +171,22 @@ def test_forecast_has_six_following_months(spark, root):
     months = [r.month for r in rows]
     assert months == sorted(months) and len(set(months)) == 6
     assert all(r.forecast_revenue >= 0 and r.forecast_claims >= 0 for r in rows)
+
+
+def test_arrival_lag_percentiles_within_bounds(spark, root):
+    got = {r.sender: r for r in q.claim_arrival_lag(spark, root).collect()}
+    rows = duck_for(root).execute(dsql.with_clean(
+        "SELECT CASE WHEN regexp_matches(source_file, '_s.*\\.csv') THEN regexp_extract(source_file, '^.*_s(.*?)\\.csv', 1) END,"
+        " list(CAST(CAST(timezone('UTC', received_at) AS DATE) - claim_date AS INTEGER) ORDER BY 1) FROM cc"
+        " WHERE claim_date IS NOT NULL GROUP BY 1")).fetchall()
+    assert len(got) == len(rows)
+    for sender, lags in rows:
+        lags = sorted(lags)
+        n = len(lags)
+        r = got[sender]
+        assert r.claims == n and r.max_lag_days == lags[-1]
+        assert abs(r.late_share - sum(1 for x in lags if x > 60) / n) < 1e-12
+        for qv, col in [(0.5, "p50_lag_days"), (0.9, "p90_lag_days"), (0.99, "p99_lag_days")]:
+            lo = min(max(math.floor((qv - 0.01) * n), 1), n)
+            hi = min(max(math.ceil((qv + 0.01) * n), 1), n)
+            assert r[col] in lags[lo - 1:hi]
