@@ -11,10 +11,11 @@ from datetime import date
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # --- claim denial ----------------------------------------------------------------------------
@@ -83,27 +84,17 @@ def claim_denial_model(claims_enriched: DataFrame, model_path: str | None = None
 def holdout_quality(scores: DataFrame) -> DataFrame:
     """Area under the ROC curve and calibration of ``p_denied`` on the labelled holdout claims.
 
-    The AUC is computed from ranks (Mann-Whitney) with ties given their
-    average rank. Scores are first counted per distinct value, so the ordered
-    window runs over distinct scores, not over rows. Returns one row with
+    The AUC comes from MLlib's distributed binary-classification metrics,
+    which sort and bin the scores across the cluster. Returns one row with
     ``auc``, ``mean_p`` and ``denial_rate``.
     """
     rows = denial_features_from_scores(scores)
-    counts = rows.groupBy("p_denied").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("label").alias("pos")
+    auc = BinaryClassificationEvaluator(
+        rawPredictionCol="p_denied", labelCol="label", metricName="areaUnderROC"
+    ).evaluate(rows)
+    return rows.agg(
+        F.lit(float(auc)).alias("auc"), F.avg("p_denied").alias("mean_p"), F.avg("label").alias("denial_rate")
     )
-    w = Window.orderBy("p_denied").rowsBetween(Window.unboundedPreceding, -1)
-    with_rank = counts.withColumn("below", F.coalesce(F.sum("n").over(w), F.lit(0)))
-    avg_rank = F.col("below") + (F.col("n") + 1) / 2
-    agg = with_rank.agg(
-        F.sum(F.col("pos") * avg_rank).alias("rank_sum"),
-        F.sum("pos").alias("P"),
-        F.sum("n").alias("N_all"),
-    )
-    mean_p = rows.select(F.avg("p_denied")).scalar()
-    rate = rows.select(F.avg("label")).scalar()
-    auc = (F.col("rank_sum") - F.col("P") * (F.col("P") + 1) / 2) / (F.col("P") * (F.col("N_all") - F.col("P")))
-    return agg.select(auc.alias("auc"), mean_p.alias("mean_p"), rate.alias("denial_rate"))
 
 
 def denial_features_from_scores(scores: DataFrame) -> DataFrame:
