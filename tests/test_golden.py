@@ -230,3 +230,25 @@ def test_command_line_over_raw_zone(spark, feeds, capsys):
     main(["--source", src, "--target", target, "--format", "raw-zone", "--as-of", "2024-03-01"])
     out = dict(line.split("\t")[0::2] for line in capsys.readouterr().out.strip().splitlines())
     assert out["patients_clean"] == "6" and out["claims_clean"] == "7" and out["risk_metrics"] == "3"
+
+
+def test_csv_deliveries_stream_into_landing_once(spark, feeds):
+    """Claim CSV deliveries stream into the landing table; a rerun with no new file adds nothing."""
+    from carelake.streaming import claims as sc
+    from carelake.streaming.files import claim_file_stream
+
+    base = fresh_dir(spark, "golden-ingest")
+    src, landing, ckpt = f"{base}/deliveries", f"{base}/landing", f"{base}/checkpoint"
+    claims = feeds["claims"]
+    options = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    first = F.pmod(F.xxhash64(*claims.columns), F.lit(2)) == 0
+    n_first = claims.where(first).count()
+    claims.where(first).coalesce(1).write.options(**options).csv(f"{src}/first")
+    sc.ingest_stream(claim_file_stream(spark, src, fmt="csv"), landing, ckpt)
+    assert sc.landing_table(spark, landing).count() == n_first
+    sc.ingest_stream(claim_file_stream(spark, src, fmt="csv"), landing, ckpt)
+    assert sc.landing_table(spark, landing).count() == n_first
+    claims.where(~first).coalesce(1).write.options(**options).csv(f"{src}/second")
+    sc.ingest_stream(claim_file_stream(spark, src, fmt="csv"), landing, ckpt)
+    got = sc.landing_table(spark, landing)
+    assert got.exceptAll(claims).count() == 0 and claims.exceptAll(got).count() == 0
