@@ -44,3 +44,10 @@ def test_filters_and_columns_reach_the_scan(spark):
     assert "PushedFilters: [IsNotNull(claim_id), IsNotNull(patient_id)]" in text
     enriched = plan_text(q.monthly_metrics(spark, f"{data_root()}/sf0.001"))
     assert "ReadSchema: struct<patient_id:string,first_name:string,last_name:string,age:string>" in enriched
+
+
+def test_hot_patient_rows_are_salted(spark):
+    """With one patient holding about a tenth of all procedures, the roster join splits that patient's rows."""
+    text = plan_text(q.procedure_analytics(spark, f"{data_root()}/sf0.01"))
+    assert "explode(sequence(0" in text
+    assert "pmod(xxhash64(" in text
