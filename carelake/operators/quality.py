@@ -324,3 +324,30 @@ SELECT 'procedures', rule, failed_rows, total_rows FROM (
                  count(*) FILTER (WHERE NOT date_valid)])::BIGINT AS failed_rows,
          count(*)::BIGINT AS total_rows FROM rf)
 """
+
+
+def state_value_review(patients: DataFrame) -> DataFrame:
+    """Per raw roster state text: its trimmed upper-cased form, rows and distinct patients.
+
+    Dirty variants (lower case, padding) split per-state metrics, which group
+    by the state exactly as stored; this lists every variant with the form it
+    would take and whether it differs from the stored text.
+    """
+    cleaned = F.upper(F.trim("state"))
+    return patients.groupBy("state").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("patient_id").alias("patients"),
+    ).select(
+        "state",
+        cleaned.alias("normalised_state"),
+        (~F.col("state").eqNullSafe(cleaned)).alias("needs_cleaning"),
+        "rows",
+        "patients",
+    )
+
+
+STATE_VALUE_REVIEW_SQL = """
+SELECT state, upper(trim(state, ' ')) AS normalised_state, state IS DISTINCT FROM upper(trim(state, ' ')) AS needs_cleaning,
+       count(*)::BIGINT AS rows, count(DISTINCT patient_id)::BIGINT AS patients
+FROM patients GROUP BY state
+"""

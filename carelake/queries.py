@@ -355,3 +355,8 @@ def monthly_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
 def claim_arrival_lag(spark: SparkSession, root: str) -> DataFrame:
     """Per submitter, the distribution of arrival lag after the care date."""
     return analytics.claim_arrival_lag(Clean(spark, root).claims)
+
+
+def state_value_review(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw roster state text with its normalised form, rows and patients."""
+    return quality.state_value_review(read_feed(spark, root, "patients"))

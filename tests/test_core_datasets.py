@@ -25,6 +25,7 @@ CASES = [
     (q.claim_rejects, quality.CLAIM_REJECTS_SQL),
     (q.procedure_rejects, quality.PROCEDURE_REJECTS_SQL),
     (q.feed_validation_report, quality.FEED_RULE_FAILURES_SQL),
+    (q.state_value_review, quality.STATE_VALUE_REVIEW_SQL),
 ]
 
 
