@@ -18,6 +18,7 @@ LAZY_JOBS = [
     q.exclusion_impact, q.duplicate_patients, q.claims_exact_dedup, q.patient_history,
     q.claim_adjudication_timeline, q.patient_summary_as_of, q.approx_unique_patients_monthly,
     q.approx_amount_percentiles, q.claims_audit_sample, q.approx_top_patients_by_claims,
+    q.claim_arrival_lag, q.state_value_review,
 ]
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF"]
