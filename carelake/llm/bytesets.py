@@ -134,3 +134,32 @@ def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
                 yield np.unique(runs[begin : end - size + 1])
             else:
                 yield run_hashes(hashes[begin:end], end - begin) if end > begin else runs[:0]
+
+
+def by_bucket(values: np.ndarray, *others: np.ndarray, buckets: int) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """(bucket, [values, *others] of its rows), with equal values in one bucket."""
+    bucket = (values % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    for b in np.flatnonzero(np.diff(cuts)).tolist():
+        rows = order[cuts[b] : cuts[b + 1]]
+        yield b, [column[rows] for column in (values, *others)]
+
+
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """Where each run of equal rows starts in sorted columns."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = False
+    for column in columns:
+        new[1:] |= column[1:] != column[:-1]
+    return np.flatnonzero(new)
+
+
+def run_lengths(starts: np.ndarray, total: int) -> np.ndarray:
+    return np.diff(np.r_[starts, total])
+
+
+def concatenated_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """``start, start + 1, ...`` for every range, one after the other."""
+    before = np.cumsum(lengths) - lengths
+    return np.repeat(starts - before, lengths) + np.arange(lengths.sum())

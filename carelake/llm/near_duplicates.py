@@ -61,13 +61,8 @@ def by_bucket(shingles: list[np.ndarray], owners: list[int], buckets: int) -> It
         return
     values = np.concatenate(shingles)
     owner = np.repeat(np.array(owners, np.int64), [len(s) for s in shingles])
-    bucket = (values % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    values, owner = values[order], owner[order]
-    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    for b in np.flatnonzero(np.diff(cuts)).tolist():
-        rows = slice(cuts[b], cuts[b + 1])
-        yield b, values[rows].tobytes(), owner[rows].tobytes()
+    for b, (own, owning) in bytesets.by_bucket(values, owner, buckets=buckets):
+        yield b, own.tobytes(), owning.tobytes()
 
 
 def gathered(batches) -> tuple[np.ndarray, np.ndarray]:
@@ -83,11 +78,6 @@ def gathered(batches) -> tuple[np.ndarray, np.ndarray]:
     return values[order], owners[order]
 
 
-def runs(values: np.ndarray) -> np.ndarray:
-    """Where each run of equal values starts in a sorted array."""
-    return np.flatnonzero(np.r_[True, values[1:] != values[:-1]]) if len(values) else np.zeros(0, np.int64)
-
-
 def profile(documents: DataFrame, size: int, percent: int, buckets: int) -> DataFrame:
     """Per document its set's id and size; per set, how many low shingles other sets have too."""
 
@@ -120,7 +110,7 @@ def profile(documents: DataFrame, size: int, percent: int, buckets: int) -> Data
             )
             kept.append(batch.filter(batch.column("set_id").is_null()))
         values, owners = gathered(kept)
-        starts = runs(values)
+        starts = bytesets.run_starts(values)
         if len(starts):
             shared = np.minimum.reduceat(owners, starts) != np.maximum.reduceat(owners, starts)
             sets, hits = np.unique(
@@ -170,7 +160,7 @@ def common_shingles(sets: DataFrame, buckets: int) -> np.ndarray:
 
     def count(batches):
         values, _ = gathered(batches)
-        starts = runs(values)
+        starts = bytesets.run_starts(values)
         times = np.diff(np.r_[starts, len(values)])
         often = times >= COMMON_SETS
         yield pa.RecordBatch.from_arrays(
@@ -222,7 +212,7 @@ def shared_rare_shingles(sets: DataFrame, common: np.ndarray, percent: int, buck
 
     def star(batches):
         values, owners = gathered(batches)
-        starts = runs(values)
+        starts = bytesets.run_starts(values)
         if len(starts):
             first = np.repeat(np.minimum.reduceat(owners, starts), np.diff(np.r_[starts, len(values)]))
             pairs = np.unique(np.stack([first, owners])[:, first != owners], axis=1)
