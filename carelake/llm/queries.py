@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.llm import decontaminate, language, near_duplicates, quality, top_matches, toxicity
+from carelake.llm import decontaminate, language, main_text, near_duplicates, pieces, quality, repeats, top_matches, toxicity
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -40,3 +40,19 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def text_language(spark: SparkSession, root: str) -> DataFrame:
     """The language of every document."""
     return language.document_languages(table(spark, root, "documents"))
+
+
+def page_articles(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.page_texts(table(spark, root, "pages"))
+
+
+def token_ids(spark: SparkSession, root: str) -> DataFrame:
+    """The SentencePiece tokens of every document."""
+    return pieces.encoded_documents(table(spark, root, "documents"), pieces.Pieces.load())
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document repeats passages of documents with smaller ids."""
+    found = repeats.without_repeats(table(spark, root, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
