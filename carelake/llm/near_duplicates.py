@@ -26,12 +26,8 @@ from carelake.llm import bytesets
 from carelake.llm.components import component_labels
 from carelake.session import fresh_dir
 
-#: Shingles in at least this many sets come last in the order that picks rare ones.
-COMMON_SETS = 32
-#: At most this many common shingles are kept in that order's table (16 bytes each).
-COMMON_SHINGLES = 100_000
 #: Shingles in one block of a candidate group.
-BLOCK_SHINGLES = 1 << 16
+BLOCK_SHINGLES = 1 << 18
 
 
 def least_overlap(size, percent: int):
@@ -150,33 +146,6 @@ def stored_sets(documents: DataFrame, wanted: DataFrame, size: int) -> DataFrame
     return sets.mapInArrow(shingled, "set_id long, n long, shingles binary").dropDuplicates(["set_id"])
 
 
-def common_shingles(sets: DataFrame, buckets: int) -> np.ndarray:
-    """The most common shingles of the stored sets, rarest first, as a table of bounded size."""
-
-    def spread(batches):
-        for batch in batches:
-            low = [np.frombuffer(s, np.uint64) for s in batch.column("shingles").to_pylist()]
-            yield bucket_rows(by_bucket(low, [0] * len(low), buckets))
-
-    def count(batches):
-        values, _ = gathered(batches)
-        starts = bytesets.run_starts(values)
-        times = np.diff(np.r_[starts, len(values)])
-        often = times >= COMMON_SETS
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(values[starts[often]].view(np.int64)), pa.array(times[often], pa.int64())], ["shingle", "times"]
-        )
-
-    counted = (
-        sets.select("shingles")
-        .mapInArrow(spread, BUCKET_SCHEMA)
-        .repartitionById(buckets, F.col("bucket"))
-        .mapInArrow(count, "shingle long, times long")
-    )
-    top = counted.orderBy(F.desc("times"), "shingle").limit(COMMON_SHINGLES).toPandas()
-    return top["shingle"].to_numpy(np.int64).view(np.uint64)[::-1].copy()
-
-
 BUCKET_SCHEMA = "bucket int, shingles binary, owners binary"
 
 
@@ -188,42 +157,54 @@ def bucket_rows(rows: Iterator[tuple[int, bytes, bytes]]) -> pa.RecordBatch:
     )
 
 
-def shared_rare_shingles(sets: DataFrame, common: np.ndarray, percent: int, buckets: int) -> DataFrame:
+def candidate_links(sets: DataFrame, percent: int, buckets: int) -> DataFrame:
     """Links (a, b) that connect all sets sharing a shingle of their rarest part.
 
-    Two similar sets share at least one of the first ``n - least_overlap(n) + 1`` shingles in
-    any order that is the same for all sets. Here common shingles come last.
+    In any order of all shingles, two similar sets share one of their first
+    ``n - least_overlap(n) + 1``. Here the order is by the number of sets with the shingle. So
+    what no other set has comes first and need not be looked up, and a set with fewer shared
+    shingles than any similar set would have drops out.
     """
-    sorted_common = np.sort(common)
-    rank = np.argsort(common)
-
-    def rarest(shingles: np.ndarray) -> np.ndarray:
-        keep = len(shingles) - least_overlap(len(shingles), percent) + 1
-        if not len(sorted_common):
-            return shingles[:keep]
-        at = np.minimum(np.searchsorted(sorted_common, shingles), len(sorted_common) - 1)
-        late = np.where(sorted_common[at] == shingles, rank[at] + 1, 0)
-        return shingles[np.argsort(late, kind="stable")[:keep]]
 
     def spread(batches):
         for batch in batches:
-            low = [rarest(np.frombuffer(s, np.uint64)) for s in batch.column("shingles").to_pylist()]
+            low = [np.frombuffer(s, np.uint64) for s in batch.column("shingles").to_pylist()]
+            yield bucket_rows(by_bucket(low, batch.column("set_id").to_pylist(), buckets))
+
+    def count(batches):
+        values, owners = gathered(batches)
+        starts = bytesets.run_starts(values)
+        times = bytesets.run_lengths(starts, len(values))
+        times = np.repeat(times, times)
+        found = np.stack([times.astype(np.uint64), values], axis=1)[times > 1]
+        owners = owners[times > 1]
+        order = np.argsort(owners, kind="stable")
+        found, owners = found[order], owners[order]
+        starts = bytesets.run_starts(owners)
+        parts = [p.tobytes() for p in np.split(found, starts[1:])] if len(starts) else []
+        yield pa.RecordBatch.from_arrays([pa.array(owners[starts]), pa.array(parts, pa.binary())], ["set_id", "shared"])
+
+    def rarest(batches):
+        for batch in batches:
+            low = []
+            for size, parts in zip(batch.column("n").to_pylist(), batch.column("shared").to_pylist(), strict=True):
+                found = np.frombuffer(b"".join(parts), np.uint64).reshape(-1, 2)
+                keep = max(0, len(found) - least_overlap(size, percent) + 1)
+                low.append(found[np.lexsort((found[:, 1], found[:, 0]))[:keep], 1])
             yield bucket_rows(by_bucket(low, batch.column("set_id").to_pylist(), buckets))
 
     def star(batches):
         values, owners = gathered(batches)
         starts = bytesets.run_starts(values)
         if len(starts):
-            first = np.repeat(np.minimum.reduceat(owners, starts), np.diff(np.r_[starts, len(values)]))
+            first = np.repeat(np.minimum.reduceat(owners, starts), bytesets.run_lengths(starts, len(values)))
             pairs = np.unique(np.stack([first, owners])[:, first != owners], axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
-    return (
-        sets.select("set_id", "shingles")
-        .mapInArrow(spread, BUCKET_SCHEMA)
-        .repartitionById(buckets, F.col("bucket"))
-        .mapInArrow(star, "a long, b long")
-    )
+    exchange = lambda rows, spread: rows.mapInArrow(spread, BUCKET_SCHEMA).repartitionById(buckets, F.col("bucket"))
+    shared = exchange(sets.select("set_id", "shingles"), spread).mapInArrow(count, "set_id long, shared binary")
+    shared = shared.groupBy("set_id").agg(F.collect_list("shared").alias("shared"))
+    return exchange(shared.join(sets.select("set_id", "n"), "set_id"), rarest).mapInArrow(star, "a long, b long")
 
 
 class Trie:
@@ -339,8 +320,8 @@ def similar_sets(sets: list[np.ndarray], percent: int, labels: np.ndarray | None
     return found
 
 
-def linked_in_blocks(members: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) found by one trie per ``block`` of (set_id, shingles, label) rows."""
+def linked_in_blocks(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) found by one trie per ``block`` of (set_id, label, block) rows."""
 
     def join(block: pa.Table) -> pa.Table:
         ids, first = np.unique(block.column("set_id").to_numpy(), return_index=True)
@@ -350,29 +331,31 @@ def linked_in_blocks(members: DataFrame, percent: int) -> DataFrame:
         a, b = (np.array([ids[p[i]] for p in pairs], np.int64) for i in (0, 1))
         return pa.table({"a": a, "b": b})
 
-    return members.groupBy("block").applyInArrow(join, "a long, b long")
+    rows = members.join(sets.select("set_id", "shingles"), "set_id")
+    return rows.groupBy("block").applyInArrow(join, "a long, b long")
 
 
 def similar_links(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Links that connect all similar sets, searched within groups (node, label)."""
-    sized = sets.join(groups.select(F.col("node").alias("set_id"), F.col("label").alias("grp")), "set_id")
-    blocks = F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int")
-    totals = sized.groupBy("grp").agg(blocks.alias("blocks"))
-    spread = F.pmod(F.xxhash64("set_id"), F.col("blocks").cast("long"))
-    grouped = sized.join(totals, "grp")
-    own = grouped.select("set_id", "shingles", F.col("set_id").alias("label"), F.xxhash64("grp", spread).alias("block"))
-    centre = grouped.where("set_id = grp and blocks > 1").select(
-        "set_id", "shingles", "grp", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("i")
+    sized = sets.select("set_id", "n").join(
+        groups.select(F.col("node").alias("set_id"), F.col("label").alias("grp")), "set_id"
     )
-    centre = centre.select("set_id", "shingles", F.col("set_id").alias("label"), F.xxhash64("grp", "i").alias("block"))
-    first = linked_in_blocks(own.unionByName(centre), percent).checkpoint()
-    large = grouped.where("blocks > 1").select("set_id", "n", "grp", "shingles")
+    blocks = F.ceil(F.sum("n") / BLOCK_SHINGLES)
+    grouped = sized.join(sized.groupBy("grp").agg(blocks.alias("blocks")), "grp").checkpoint()
+    spread = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
+    label = F.col("set_id").alias("label")
+    own = grouped.select("set_id", label, F.xxhash64("grp", spread).alias("block"))
+    each = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("i")
+    centre = grouped.where("set_id = grp and blocks > 1").select("set_id", "grp", each)
+    centre = centre.select("set_id", label, F.xxhash64("grp", "i").alias("block"))
+    first = linked_in_blocks(sets, own.unionByName(centre), percent).checkpoint()
+    large = grouped.where("blocks > 1").select("set_id", "n", "grp")
     if large.limit(1).count() == 0:
         return first
-    return first.unionByName(links_between_blocks(large, component_labels(first), percent))
+    return first.unionByName(links_between_blocks(sets, large, component_labels(first), percent))
 
 
-def links_between_blocks(large: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+def links_between_blocks(sets: DataFrame, large: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     """The remaining links of groups that fill several blocks.
 
     Sets of one large component share blocks of their own, all others are mixed. Two blocks
@@ -382,14 +365,14 @@ def links_between_blocks(large: DataFrame, labels: DataFrame, percent: int) -> D
         "label", F.coalesce("label", "set_id")
     )
     weights = known.groupBy("grp", "label").agg(F.sum("n").alias("weight"))
-    pure = F.when(F.col("weight") >= BLOCK_SHINGLES, F.col("label"))
-    weights = weights.withColumn("pure", pure)
-    parts = weights.groupBy("grp", "pure").agg(F.ceil(F.sum("weight") / BLOCK_SHINGLES).cast("long").alias("parts"))
+    weights = weights.withColumn("pure", F.when(F.col("weight") >= BLOCK_SHINGLES, F.col("label")))
+    parts = weights.groupBy("grp", "pure").agg(F.ceil(F.sum("weight") / BLOCK_SHINGLES).alias("parts"))
     placed = (
         known.join(weights.drop("weight"), ["grp", "label"])
         .join(parts.withColumnRenamed("pure", "p").withColumnRenamed("grp", "g"), F.expr("grp = g and pure <=> p"))
         .withColumn("part", F.xxhash64("pure", F.pmod(F.xxhash64("set_id"), F.col("parts"))))
-        .select("grp", "set_id", "label", "pure", "part", "shingles")
+        .select("grp", "set_id", "label", "pure", "part")
+        .checkpoint()
     )
     kinds = placed.select("grp", "pure", "part").distinct()
     left, right = kinds.alias("l"), kinds.alias("r")
@@ -397,7 +380,7 @@ def links_between_blocks(large: DataFrame, labels: DataFrame, percent: int) -> D
     pairs = pairs.select(F.col("l.grp").alias("grp"), F.col("l.part").alias("one"), F.col("r.part").alias("two"))
     sides = pairs.withColumn("block", F.xxhash64("grp", "one", "two"))
     sides = sides.select("grp", "block", F.explode(F.array_distinct(F.array("one", "two"))).alias("part"))
-    return linked_in_blocks(placed.join(sides, ["grp", "part"]), percent)
+    return linked_in_blocks(sets, placed.join(sides, ["grp", "part"]).select("set_id", "label", "block"), percent)
 
 
 def near_duplicate_classes(documents: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
@@ -422,7 +405,7 @@ def near_duplicate_classes(documents: DataFrame, size: int = 5, percent: int = 7
     wanted = distinct.join(hits, "set_id").where(F.col("hits") >= needed)
     stored_sets(documents, wanted, size).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
-    groups = component_labels(shared_rare_shingles(sets, common_shingles(sets, buckets), percent, buckets))
+    groups = component_labels(candidate_links(sets, percent, buckets))
     labels = component_labels(similar_links(sets, groups, percent)).withColumnRenamed("node", "set_id")
     named = distinct.join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
     lowest = named.groupBy("label").agg(F.min("doc_id").alias("component_id"))

@@ -59,7 +59,6 @@ def made_up_corpus(seed, groups=12, copies=8):
 @pytest.mark.parametrize("seed,block", [(1, 1 << 16), (2, 300)])
 def test_same_classes_as_all_pairs(spark, monkeypatch, seed, block):
     monkeypatch.setattr(nd, "BLOCK_SHINGLES", block)
-    monkeypatch.setattr(nd, "COMMON_SETS", 6)
     rows = made_up_corpus(seed)
     found = nd.near_duplicate_classes(spark.createDataFrame(rows, SCHEMA).repartition(3))
     assert sorted(map(tuple, found.collect())) == all_pairs(rows)
