@@ -12,7 +12,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1_000_000
 BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 INVERSE_BASE = np.uint64(pow(int(BASE), -1, 1 << 64))
 

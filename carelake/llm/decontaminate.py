@@ -32,14 +32,14 @@ INDEX_SCHEMA = (
 def hashed_words(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, end row, word hashes, first word of each row) for chunks of a text column."""
     data, offsets = bytesets.text_buffer(column)
-    for low, high in bytesets.chunks(data, offsets, 1 << 22):
+    for low, high in bytesets.chunks(data, offsets):
         part = bytesets.LOWER[data[offsets[low] : offsets[high]]]
         starts, ends, first = bytesets.words(part, offsets[low : high + 1] - offsets[low], bytesets.ALPHANUMERIC)
         yield low, high, bytesets.word_hashes(part, starts, ends), first
 
 
 def positional_index(documents: DataFrame) -> DataFrame:
-    """One row per few megabytes of documents: their ids and first word numbers, and for every
+    """One row per megabyte of documents: their ids and first word numbers, and for every
     distinct word its hash and sorted word numbers.
 
     Words are lower-cased (A-Z) runs of ASCII letters and digits and of all non-ASCII

@@ -27,9 +27,9 @@ WORD = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 BASE = np.uint64(0x9E3779B97F4A7C15)
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 #: Words that a task remembers before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 #: Characters encoded between two results of a task.
-CHARACTERS_AT_ONCE = 1 << 21
+CHARACTERS_AT_ONCE = 1 << 19
 
 
 def powers(count: int) -> np.ndarray:
@@ -125,24 +125,32 @@ class Pieces:
             place[active] = origin[rows[active], place[active]]
         return path
 
-    def encode_words(self, words: list[str]) -> list[np.ndarray]:
-        """Piece ids of each word."""
-        out: list = [None] * len(words)
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Piece ids of each word, as the bytes of 32-bit numbers."""
+        out = [b""] * len(words)
         by_length = defaultdict(list)
         for i, word in enumerate(words):
             by_length[len(word)].append(i)
         for length, members in by_length.items():
-            step = max(1, (1 << 20) // length)
+            step = max(1, (1 << 18) // length)
             for low in range(0, len(members), step):
                 part = members[low : low + step]
-                codes = np.frombuffer("".join(words[i] for i in part).encode("utf-32-le", "surrogatepass"), np.uint32)
-                for i, path in zip(part, self.best_paths(codes.reshape(-1, length).astype(np.int64)), strict=True):
-                    ids = path[path != -1]
-                    out[i] = self.spelled(ids) if (ids < 0).any() else ids
+                text = "".join([words[i] for i in part])
+                codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).reshape(-1, length)
+                paths = self.best_paths(codes.astype(np.int64))
+                used = paths != -1
+                ends = np.cumsum(used.sum(axis=1) * 4).tolist()
+                ids, start = paths[used].astype(np.int32).tobytes(), 0
+                for i, end in zip(part, ends, strict=True):
+                    out[i] = ids[start:end]
+                    start = end
+                for row in np.flatnonzero((paths < -1).any(axis=1)).tolist():
+                    out[part[row]] = self.spelled(paths[row, used[row]])
         return out
 
-    def spelled(self, ids: np.ndarray) -> np.ndarray:
-        """Replace characters that no piece holds by their bytes, or by the unknown piece."""
+    def spelled(self, ids: np.ndarray) -> bytes:
+        """Ids in which characters that no piece holds are replaced by their bytes, or by the
+        unknown piece."""
         out = []
         for i in ids.tolist():
             if i >= 0:
@@ -151,7 +159,7 @@ class Pieces:
                 out += [self.byte_ids[b] for b in chr(-2 - i).encode("utf-8", "surrogatepass")]
             else:
                 out.append(self.unknown)
-        return np.array(out, np.int64)
+        return np.array(out, np.int32).tobytes()
 
     def decode(self, ids: list[int]) -> str:
         """The text of a sequence of ids."""
@@ -177,10 +185,10 @@ class Encoder:
         fresh = list(number)[len(self.found) :] if len(number) > len(self.found) else []
         self.found += self.pieces.encode_words(fresh)
         if not words:
-            return np.zeros(0, np.int64), np.zeros(len(ends), np.int64)
+            return np.zeros(0, np.int32), np.zeros(len(ends), np.int64)
         ids = [self.found[w] for w in words]
-        sizes = np.r_[0, np.cumsum([len(i) for i in ids])]
-        return np.concatenate(ids), sizes[ends]
+        sizes = np.r_[0, np.cumsum(list(map(len, ids)))] // 4
+        return np.frombuffer(b"".join(ids), np.int32), sizes[ends]
 
 
 def encoded_documents(documents: DataFrame, pieces: Pieces) -> DataFrame:

@@ -25,11 +25,11 @@ from carelake.session import fresh_dir
 
 ANCHOR = 16
 SHALLOW = 16
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1_000_000
 #: Where the highest differing byte of two eight-byte words changes.
 BYTE_STEPS = np.uint64(1) << np.arange(8, 64, 8, dtype=np.uint64)
 #: Windows sorted at once in a task; a single anchor's windows stay together.
-WINDOWS_AT_ONCE = 1 << 20
+WINDOWS_AT_ONCE = 1 << 19
 
 
 def words_of_eight(data: np.ndarray) -> np.ndarray:
