@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from carelake.rules import DEFAULT_RULES, Rules
 
 # Accepted text shapes after trimming spaces.
-INT_TEXT = r"^-?[0-9]+$"
-DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+INT_TEXT = r"^-?[0-9]+\z"
+DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Money is summed exactly as a decimal and only then turned into a double, so
 # totals do not depend on row order. Clean amounts are below 1e6, so 18 digits

@@ -2,47 +2,23 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions import duckdb_sql as _dsql
 from carelake.functions.parse import month_label
 
 
-def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
-def approx_unique_patients_monthly(claims_enriched: DataFrame, exact_up_to: int = 64, rsd: float = 0.01) -> DataFrame:
-    """Per (care month, state): estimated distinct patients (HyperLogLog++) and exact claims.
+def approx_unique_patients_monthly(claims_enriched: DataFrame, precision: int = 14) -> DataFrame:
+    """Per (care month, state): estimated distinct patients and exact claims, in one aggregation.
 
-    With ``rsd`` 1% the estimate is far inside 10% relative error. Groups whose
-    estimate is at most ``exact_up_to`` are recounted exactly, so small counts
-    (the only ones where a few ids matter) are exact; the recount touches only
-    the rows of those small groups and de-duplicates (group, patient) pairs
-    map-side, and the small-group key list is tiny.
+    A HyperLogLog sketch with ``2**precision`` registers is within about 1%. While it has seen
+    few ids it keeps them themselves, so small counts are exact.
     """
     keyed = claims_enriched.select(month_label("claim_date").alias("month"), "state", "patient_id")
-    est = keyed.groupBy("month", "state").agg(
-        F.approx_count_distinct("patient_id", rsd).alias("estimate"), F.count(F.lit(1)).alias("claims")
-    )
-    small = est.where(F.col("estimate") <= exact_up_to).select("month", "state")
-    rows = keyed.alias("r").join(small.alias("s"), _null_safe_keys(keyed.alias("r"), small.alias("s"), ["month", "state"]), "left_semi")
-    exact = (
-        rows.where(F.col("patient_id").isNotNull())
-        .groupBy("month", "state", "patient_id").agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("month", "state").agg(F.count(F.lit(1)).alias("exact"))
-    )
-    joined = est.alias("e").join(exact.alias("x"), _null_safe_keys(est.alias("e"), exact.alias("x"), ["month", "state"]), "left")
-    small_group = F.col("e.estimate") <= exact_up_to
-    return joined.select(
-        F.col("e.month").alias("month"),
-        F.col("e.state").alias("state"),
-        F.when(small_group, F.coalesce(F.col("x.exact"), F.lit(0))).otherwise(F.col("e.estimate")).cast("bigint")
-        .alias("approx_patients"),
-        F.col("e.claims").alias("claims"),
+    patients = F.round(F.hll_sketch_estimate(F.hll_sketch_agg("patient_id", precision))).cast("bigint")
+    return keyed.groupBy("month", "state").agg(
+        F.coalesce(patients, F.lit(0).cast("bigint")).alias("approx_patients"), F.count(F.lit(1)).alias("claims")
     )
 
 
@@ -64,20 +40,23 @@ def stratified_sample(
 ) -> DataFrame:
     """Rows kept independently with probability ``fraction`` per stratum, at least one per stratum.
 
-    The draw is a seeded hash of the row's values, so a rerun returns the same
-    rows whatever the partitioning. A stratum whose draw kept nothing keeps its
-    row with the smallest draw. ``stratum_rows`` is the stratum's size.
+    The draw is a seeded hash of the row's values and, for exact repeats, of the copy's number,
+    so a rerun returns the same rows whatever the partitioning. A stratum whose draw kept nothing
+    keeps its row with the smallest draw. ``stratum_rows`` is the stratum's size. Only drawn rows
+    are joined with the strata's sizes.
     """
-    draw = (F.abs(F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])) % 1_000_000_007) / 1_000_000_007.0
-    drawn = df.withColumn("_draw", draw)
-    stats = drawn.groupBy(stratum).agg(
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    numbered = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
+    values = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns], F.col("_copy"))
+    drawn = numbered.select(*df.columns, (F.pmod(values, F.lit(1_000_000_007)) / 1_000_000_007.0).alias("_draw"))
+    strata = drawn.groupBy(F.col(stratum).alias("_stratum")).agg(
         F.count(F.lit(1)).alias("stratum_rows"),
-        F.min("_draw").alias("_min_draw"),
         F.count_if(F.col("_draw") < fraction).alias("_kept"),
+        F.min_by(F.struct(*df.columns), "_draw").alias("_first"),
     )
-    joined = drawn.alias("d").join(stats.alias("s"), F.col(f"d.{stratum}").eqNullSafe(F.col(f"s.{stratum}")))
-    keep = (F.col("_draw") < fraction) | ((F.col("_kept") == 0) & (F.col("_draw") == F.col("_min_draw")))
-    return joined.where(keep).select(*[F.col(f"d.{c}").alias(c) for c in df.columns], "stratum_rows")
+    kept = drawn.where(F.col("_draw") < fraction).join(strata, F.col(stratum).eqNullSafe(F.col("_stratum")))
+    lone = strata.where(F.col("_kept") == 0).select("_first.*", "stratum_rows")
+    return kept.select(*df.columns, "stratum_rows").unionByName(lone)
 
 
 def claims_audit_sample(claims_clean: DataFrame, fraction: float = 0.01, seed: int = 20250701) -> DataFrame:

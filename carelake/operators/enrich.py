@@ -103,9 +103,9 @@ def claims_enriched(
 ) -> DataFrame:
     """Claims of clean roster patients with demographics, same-day procedures, age group, complexity."""
     daily = daily_procedure_counts(procedures_clean).withColumnRenamed("procedure_date", "claim_date")
-    with_daily = claims_clean.join(daily, ["patient_id", "claim_date"], "left")
     demographics = patients_clean.select("patient_id", "age", "gender", "city", "state")
-    joined = salted_join(with_daily, demographics, "patient_id", "inner", detect_from=claims_clean)
+    with_roster = salted_join(claims_clean, demographics, "patient_id")
+    joined = with_roster.join(daily, ["patient_id", "claim_date"], "left")
     related = F.coalesce(F.col("related_procedures"), F.lit(0).cast("bigint"))
     return joined.select(
         *[F.col(c) for c in claims_clean.columns],

@@ -60,7 +60,8 @@ def merge_history(history: DataFrame, arrivals: DataFrame) -> DataFrame:
     current = history.where(F.col("is_current")).join(touched, "patient_id", "left_semi")
     reopened = current.select("patient_id", *ROSTER_ATTRS, F.col("valid_from").alias("received_at"))
     recomputed = patient_history(reopened.unionByName(arrivals.select(reopened.columns)))
-    kept = history.join(current.select("patient_id", "valid_from"), ["patient_id", "valid_from"], "left_anti")
+    untouched = history.where(F.col("is_current")).join(touched, "patient_id", "left_anti")
+    kept = history.where(~F.col("is_current")).unionByName(untouched)
     return kept.select(HISTORY_COLUMNS).unionByName(recomputed.select(HISTORY_COLUMNS))
 
 

@@ -1,10 +1,9 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-A key that holds a third of a table would otherwise send a third of the
-table to one task of a sort-merge join. ``salted_join`` finds such keys from
-a sample, spreads each one's rows over several salt buckets by a
-deterministic hash, and replicates only those keys' rows of the other side
-once per bucket. Every row is kept; results equal the plain join.
+A key that holds a third of a table would otherwise send a third of the table to one task of a
+sort-merge join. ``salted_join`` finds such keys from a sample, spreads each one's rows over
+several salt values by a deterministic hash, and repeats only those keys' rows of the other side
+once per salt value. It is a single join: each side is read and shuffled once.
 """
 
 from __future__ import annotations
@@ -14,30 +13,17 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.session import shared_dir
 
-
-def hot_keys(
-    df: DataFrame,
-    key: str,
-    share: float = 0.001,
-    fraction: float = 0.01,
-    min_sampled: int = 32,
-    seed: int = 17,
-) -> DataFrame:
+def hot_keys(df: DataFrame, key: str, share: float = 0.001, fraction: float = 0.01, seed: int = 17) -> dict[str, float]:
     """Keys holding at least ``share`` of a ``fraction`` sample of ``df``, with their sampled share.
 
-    A key must also appear at least ``min_sampled`` times in the sample, so a
-    small sample does not mark ordinary keys hot. At most ``1 / share`` keys
-    can qualify, so the result has a fixed size bound whatever the data size
-    and is safe to broadcast. The sample only finds keys; no row is dropped
-    from any join.
+    At most ``1 / share`` keys can qualify, whatever the size of the data. The sample only finds
+    keys; no row is dropped from any join.
     """
-    sample = df.select(key).sample(fraction=fraction, seed=seed)
-    n = sample.select(F.count(F.lit(1))).scalar()
-    counts = sample.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_c"))
-    qualifies = (F.col("_c") >= F.lit(share) * n) & (F.col("_c") >= F.lit(min_sampled))
-    return counts.where(qualifies).select(key, (F.col("_c") / n).alias("_share"))
+    counts = df.select(key).sample(fraction=fraction, seed=seed).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    total = counts.select(F.sum("n")).first()[0] or 0
+    qualifies = F.col(key).isNotNull() & (F.col("n") >= share * total)
+    return {r[key]: r["n"] / total for r in counts.where(qualifies).limit(math.ceil(1 / share)).collect()}
 
 
 def salted_join(
@@ -47,65 +33,28 @@ def salted_join(
     how: str = "inner",
     share: float = 0.001,
     fraction: float = 0.01,
-    detect_from: DataFrame | None = None,
-    min_sampled: int = 32,
+    salt_by: list[str] | None = None,
 ) -> DataFrame:
-    """``big.join(small, key, how)`` with the hot keys of ``big`` split over salt buckets.
+    """``big.join(small, key, how)`` with the hot keys of ``big`` split over salt values.
 
-    ``how`` is ``inner`` or ``left`` (``big`` on the left). Rows of keys that
-    are not hot take the plain join, where Spark may still broadcast a small
-    ``small`` and no key dominates a task. Rows of hot keys are spread over
-    ceil(s / share) buckets (s: the key's sampled share) by a hash of the row,
-    and only those keys' rows of ``small`` are replicated once per bucket.
-    Both parts read the same ``big`` plan, so its shuffles are shared.
-    ``detect_from`` is a cheaper input with the same key distribution to
-    sample instead of ``big``.
+    ``how`` is ``inner`` or ``left`` (``big`` on the left). Rows of a hot key are spread over
+    ceil(s / share) values (s: the key's sampled share) by a hash of the columns ``salt_by``, by
+    default all of them; other rows have the salt 0. Works with adaptive execution on or off.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    hot = F.broadcast(
-        _stored_hot_keys(detect_from if detect_from is not None else big, key, share, fraction, min_sampled)
-    )
-    cold = big.join(hot, key, "left_anti").join(small, key, how)
-    hot_rows = big.join(hot, key, "inner")
-    salted_big = hot_rows.withColumn(
-        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.col("_splits").cast("long"))
-    ).drop("_splits")
-    replicated_small = (
-        small.join(hot, key, "inner")
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), (F.col("_splits") - 1).cast("long"))))
-        .drop("_splits")
-    )
-    hot_part = salted_big.join(replicated_small, [key, "_salt"], how).drop("_salt")
-    return cold.unionByName(hot_part)
-
-
-# Hot-key lists already stored in this process, by input plan and settings.
-# A stale list (the input's files changed since) can only make a join less
-# balanced, never change its result, because every key is joined correctly
-# whether or not it is salted.
-_STORED: dict[tuple, DataFrame] = {}
-
-
-def _stored_hot_keys(
-    detect_from: DataFrame, key: str, share: float, fraction: float, min_sampled: int
-) -> DataFrame:
-    """The hot-key list with split counts, found once and stored in the shared checkpoint folder.
-
-    Every use of the join, however often a plan repeats it, reads the stored
-    list instead of re-running the sampled detection.
-    """
-    spark = detect_from.sparkSession
-    shared_dir(spark)
-    cache_key = (id(spark), detect_from.select(key).semanticHash(), key, share, fraction, min_sampled)
-    if cache_key not in _STORED:
-        found = hot_keys(detect_from, key, share, fraction, min_sampled).select(
-            key, F.ceil(F.col("_share") / F.lit(share)).cast("int").alias("_splits")
-        )
-        _STORED[cache_key] = found.checkpoint()
-    return _STORED[cache_key]
+    splits = [(k, splits_for(s, share)) for k, s in hot_keys(big, key, share, fraction).items()]
+    if not splits:
+        return big.join(small, key, how)
+    kind = big.schema[key].dataType.simpleString()
+    hot = F.broadcast(big.sparkSession.createDataFrame(splits, f"_hot {kind}, _splits long"))
+    salt = F.pmod(F.xxhash64(*(salt_by or big.columns)), F.coalesce("_splits", F.lit(1)))
+    salted = big.join(hot, F.col(key) == F.col("_hot"), "left").withColumn("_salt", salt).drop("_hot", "_splits")
+    copies = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("_splits", F.lit(1)) - 1))
+    repeated = small.join(hot, F.col(key) == F.col("_hot"), "left").withColumn("_salt", copies).drop("_hot", "_splits")
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
 def splits_for(share_of_rows: float, share: float = 0.001) -> int:
-    """How many salt buckets a key holding ``share_of_rows`` is split into."""
+    """How many salt values a key holding ``share_of_rows`` is split into."""
     return max(1, math.ceil(share_of_rows / share))

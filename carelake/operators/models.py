@@ -141,20 +141,23 @@ def patient_segments(patient_summary: DataFrame, as_of: date, k: int = 4, seed:
 # --- monthly forecast ------------------------------------------------------------------------
 
 
-def monthly_revenue_forecast(monthly_metrics: DataFrame, horizon: int = 6, min_share_of_median: float = 0.2) -> DataFrame:
+def last_complete_month(claims: DataFrame) -> str | None:
+    """The month before the one by which 99% of all claim lines had arrived, as yyyy-MM."""
+    arrived = F.timestamp_micros(F.percentile_approx(F.unix_micros("received_at"), 0.99, 10_000))
+    return claims.select(F.date_format(F.add_months(arrived, -1), "yyyy-MM")).first()[0]
+
+
+def monthly_revenue_forecast(monthly_metrics: DataFrame, last_month: str | None, horizon: int = 6) -> DataFrame:
     """Forecast revenue and claim volume for the ``horizon`` months after the last complete month.
 
-    Months with volume below ``min_share_of_median`` of the median month are
-    treated as incomplete (stray future-dated claims) and left out of fitting
-    and of finding the last month. Each series is fitted by linear regression
-    on a trend plus calendar-month indicators; the monthly table is small, one
-    row per month.
+    Every month up to ``last_month`` (yyyy-MM) is fitted, later ones are still incomplete. Each
+    series is fitted by linear regression on a trend plus calendar-month indicators; the monthly
+    table is small, one row per month.
     """
     m = monthly_metrics.where(F.col("month").isNotNull()).select(
         "month", "total_revenue", F.col("total_claims").cast("double").alias("total_claims")
     )
-    median = m.select(F.percentile("total_claims", 0.5)).scalar()
-    full = m.where(F.col("total_claims") >= F.lit(min_share_of_median) * median)
+    full = m.where(F.col("month") <= F.lit(last_month))
     idx = F.year(F.to_date("month", "yyyy-MM")) * 12 + F.month(F.to_date("month", "yyyy-MM"))
     base = full.withColumn("t", idx.cast("double")).withColumn(
         "mm", F.month(F.to_date("month", "yyyy-MM")).cast("string")

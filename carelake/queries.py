@@ -349,7 +349,8 @@ def patient_segments(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Six-month revenue and claim volume forecast."""
-    return models.monthly_revenue_forecast(metrics.monthly_metrics(Clean(spark, root).enriched()))
+    last_month = models.last_complete_month(read_feed(spark, root, "claims"))
+    return models.monthly_revenue_forecast(metrics.monthly_metrics(Clean(spark, root).enriched()), last_month)
 
 
 def claim_arrival_lag(spark: SparkSession, root: str) -> DataFrame:

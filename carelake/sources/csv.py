@@ -1,31 +1,33 @@
-"""Reading delivered CSV files by header name, in one distributed pass.
+"""Reading delivered CSV files by header name.
 
-Spark's CSV reader binds a schema by position, and with ``header=true`` it
-takes one header for all files, so deliveries whose headers order columns
-differently would silently swap values. Instead every file is parsed without a
-header into positional text fields; the first row of each file (the row at
-block offset 0 with the smallest row id) is its header. The per-file headers
-form a small table (one row per file) that is joined back by file name, and
-each required column is picked by its position in that file's header. Data
-rows never pass through the driver, and the files stay splittable unless
-``multiline`` is asked for.
+Spark binds a CSV schema by position and takes one header for all files, so deliveries whose
+headers order columns differently would silently swap values. Here the first line of every file
+is looked up first; files with equal headers are then read together by Spark's own reader, and
+the parts are united by column name. No data row passes through the driver.
 """
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_OPTIONS = {
-    "header": "false",
+    "header": "true",
     "sep": ",",
     "quote": '"',
     "escape": '"',
     "mode": "PERMISSIVE",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "recursiveFileLookup": "true",
+}
+
+#: Columns that a file may lack, with what the file itself tells instead.
+FROM_FILE = {
+    "received_at": "_metadata.file_modification_time",
+    "source_file": "_metadata.file_name",
 }
 
 
@@ -33,75 +35,45 @@ class MissingColumnError(ValueError):
     """A delivered file lacks a column the feed requires."""
 
 
-def read_csv_feed(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType,
-    multiline: bool = False,
-    max_columns: int = 64,
-) -> DataFrame:
-    """Read every CSV file under ``path`` and bind columns by header name.
-
-    Values stay text apart from the schema's non-text columns, which are cast.
-    An empty field, quoted or not, reads as NULL. Columns a file has beyond the schema are
-    ignored. The returned DataFrame raises :class:`MissingColumnError` when it
-    is evaluated over a file whose header lacks a required column; call
-    :func:`check_headers` to fail before any other work.
-    """
-    positional = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(max_columns)])
-    raw = (
-        spark.read.options(**CSV_OPTIONS)
-        .option("multiLine", str(multiline).lower())
-        .schema(positional)
-        .csv(path)
-        .select(
-            F.array(*[F.col(f"_c{i}") for i in range(max_columns)]).alias("fields"),
-            F.input_file_name().alias("file"),
-            F.input_file_block_start().alias("block_start"),
-            F.monotonically_increasing_id().alias("row_id"),
-        )
-    )
-    headers = (
-        raw.where(F.col("block_start") == 0)
-        .groupBy("file")
-        .agg(F.min_by(F.struct("row_id", "fields"), "row_id").alias("h"))
-        .select("file", F.col("h.row_id").alias("header_row"), F.col("h.fields").alias("header"))
+def file_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files under ``path`` by their header's column names; empty files are left out."""
+    lines = spark.read.option("recursiveFileLookup", "true").text(path)
+    first = lines.where(F.col("_metadata.file_block_start") == 0).select(
+        F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("row"), "value"
     )
-    rows = raw.join(headers, "file").where(F.col("row_id") != F.col("header_row"))
-    picked = []
-    for f in schema.fields:
-        pos = F.array_position(F.col("header"), F.lit(f.name))
-        value = F.when(
-            pos > 0, F.element_at(F.col("fields"), pos.cast("int"))
-        ).otherwise(
-            F.raise_error(F.concat(F.lit(f"missing column {f.name} in "), F.col("file")))
-        )
-        if isinstance(f.dataType, T.StringType):
-            picked.append(F.nullif(value, F.lit("")).alias(f.name))
-        else:
-            picked.append(F.nullif(value, F.lit("")).cast(f.dataType).alias(f.name))
-    return rows.select(*picked)
+    found: dict[tuple[str, ...], list[str]] = {}
+    for row in first.groupBy("file").agg(F.min_by("value", "row").alias("header")).orderBy("file").collect():
+        names = next(csv.reader([row["header"].removeprefix("\ufeff")]), [])
+        found.setdefault(tuple(names), []).append(row["file"])
+    return found
 
 
-def check_headers(spark: SparkSession, path: str, schema: T.StructType, max_columns: int = 64) -> None:
-    """Raise :class:`MissingColumnError` if any file under ``path`` lacks a required column."""
-    positional = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(max_columns)])
-    raw = (
-        spark.read.options(**CSV_OPTIONS)
-        .schema(positional)
-        .csv(path)
-        .select(
-            F.array(*[F.col(f"_c{i}") for i in range(max_columns)]).alias("fields"),
-            F.input_file_name().alias("file"),
-            F.input_file_block_start().alias("block_start"),
-            F.monotonically_increasing_id().alias("row_id"),
-        )
-        .where(F.col("block_start") == 0)
-    )
-    headers = raw.groupBy("file").agg(F.min_by("fields", "row_id").alias("header"))
-    lacks = F.array_except(
-        F.array(*[F.lit(f.name) for f in schema.fields]), F.col("header")
-    )
-    bad = headers.where(F.size(lacks) > 0).select("file", lacks.alias("missing")).limit(1).collect()
-    if bad:
-        raise MissingColumnError(f"{bad[0]['file']} lacks column(s) {', '.join(bad[0]['missing'])}")
+def check_headers(spark: SparkSession, path: str, schema: T.StructType) -> dict[tuple[str, ...], list[str]]:
+    """The files by header; raises :class:`MissingColumnError` if one lacks a required column."""
+    headers = file_headers(spark, path)
+    required = [f.name for f in schema.fields if f.name not in FROM_FILE]
+    for names, files in headers.items():
+        if missing := [c for c in required if c not in names]:
+            raise MissingColumnError(f"{files[0]} lacks column(s) {', '.join(missing)}")
+    return headers
+
+
+def read_csv_feed(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = True) -> DataFrame:
+    """Read every CSV file under ``path`` and bind columns by header name.
+
+    Values stay text apart from the schema's non-text columns, which are cast. An empty field,
+    quoted or not, reads as NULL. Columns beyond the schema are ignored, however many a file has.
+    A file without ``received_at`` or ``source_file`` gets its modification time or its name.
+    With ``multiline``, quoted fields may hold line breaks; without, large files are split.
+    """
+    parts = spark.createDataFrame([], schema)
+    for names, files in check_headers(spark, path, schema).items():
+        places = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(names))])
+        rows = spark.read.options(**CSV_OPTIONS, multiLine=str(multiline).lower(), enforceSchema="true")
+        columns = [
+            F.nullif(F.col(f"_c{names.index(f.name)}"), F.lit("")) if f.name in names else F.col(FROM_FILE[f.name])
+            for f in schema.fields
+        ]
+        bound = [c.cast(f.dataType).alias(f.name) for c, f in zip(columns, schema.fields, strict=True)]
+        parts = parts.unionByName(rows.schema(places).csv(files).select(*bound))
+    return parts

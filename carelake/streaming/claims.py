@@ -58,8 +58,8 @@ def _hourly_partial(batch: DataFrame) -> DataFrame:
     amount = parse_money_text("claim_amount")
     return batch.groupBy(F.window("received_at", "1 hour").start.alias("window_start"), "source_file").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum(amount).cast("decimal(38,6)").alias("parsed_amount"),
-        F.count_if(amount.isNull()).alias("unparsed_lines"),
+        F.try_sum(amount).try_cast("decimal(38,6)").alias("parsed_amount"),
+        F.count_if(parse_amount("claim_amount").isNull()).alias("unparsed_lines"),
     )
 
 
@@ -72,12 +72,12 @@ def hourly_intake_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per arrival hour: lines, distinct files, exact parsed amount and unparsed lines."""
     partials = read_batches(spark, out_dir, HOURLY_PARTIALS)
     per_file = partials.groupBy("window_start", "source_file").agg(
-        F.sum("lines").alias("lines"), F.sum("parsed_amount").alias("amt"), F.sum("unparsed_lines").alias("un")
+        F.sum("lines").alias("lines"), F.try_sum("parsed_amount").alias("amt"), F.sum("unparsed_lines").alias("un")
     )
     return per_file.groupBy("window_start").agg(
         F.sum("lines").cast("bigint").alias("lines"),
         F.count(F.lit(1)).alias("files"),
-        F.coalesce(F.sum("amt").cast("double"), F.lit(0.0)).alias("parsed_amount"),
+        F.coalesce(F.try_sum("amt").cast("double"), F.lit(0.0)).alias("parsed_amount"),
         F.sum("un").cast("bigint").alias("unparsed_lines"),
     )
 

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import os
+import re
+
 from pyspark.sql import functions as F
 
+from carelake import queries as q
 from carelake.operators.joins import hot_keys, salted_join, splits_for
 
 
@@ -24,7 +28,7 @@ def _tables(spark):
 
 def test_hot_key_found_and_bounded(spark):
     big, _ = _tables(spark)
-    hot = {r.key: r._share for r in hot_keys(big, "key", share=0.01, fraction=0.2).collect()}
+    hot = hot_keys(big, "key", share=0.01, fraction=0.2)
     assert "hot" in hot and len(hot) <= 100
     assert splits_for(1 / 3, 0.01) == 34
 
@@ -53,3 +57,17 @@ def test_hot_key_is_spread_over_tasks(spark):
             spark.conf.set(k, v)
     assert len(plain) == 1
     assert len(per_task) > 1
+
+
+def test_enriched_claims_read_each_table_once_without_adaptive_execution(spark):
+    root = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        enriched = q.claims_enriched(spark, root)
+        plan = enriched._jdf.queryExecution().optimizedPlan().toString()
+        assert enriched.count() > 0
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert plan.count("claim_amount#") > 0 and "_splits" in plan
+    assert len(re.findall(r"Relation \[claim_id", plan)) == 1

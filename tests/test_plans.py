@@ -50,5 +50,4 @@ def test_filters_and_columns_reach_the_scan(spark):
 def test_hot_patient_rows_are_salted(spark):
     """With one patient holding about a tenth of all procedures, the roster join splits that patient's rows."""
     text = plan_text(q.procedure_analytics(spark, f"{data_root()}/sf0.01"))
-    assert "explode(sequence(0" in text
-    assert "pmod(xxhash64(" in text
+    assert "_splits" in text and "_salt" in text
