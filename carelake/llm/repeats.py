@@ -1,7 +1,7 @@
 """Passages that repeat across documents, found by sorting suffixes.
 
 A byte is a repeat if a 50-byte window around it also starts in a document of smaller id. The
-windows of a document fall into runs with the same lowest-hashed 16 bytes (their anchor); equal
+windows of a document fall into runs with the same lowest-hashed 24 bytes (their anchor); equal
 windows have equal anchors. First only anchors are exchanged, to find those of several
 documents. Then the text of their runs is brought together by anchor, and its suffixes are
 sorted, so that equal windows stand next to each other.
@@ -17,13 +17,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm import bytesets
 from carelake.session import fresh_dir
 
-ANCHOR = 16
+ANCHOR = 24
 SHALLOW = 16
 CHUNK_BYTES = 1_000_000
 #: Where the highest differing byte of two eight-byte words changes.
@@ -41,9 +42,12 @@ def words_of_eight(data: np.ndarray) -> np.ndarray:
 
 
 def anchors(data: np.ndarray, length: int) -> np.ndarray:
-    """For every window of ``length`` bytes, the lowest hash of the 16-byte strings in it."""
+    """For every window of ``length`` bytes, the lowest hash of the 24-byte strings in it."""
     value, count = words_of_eight(data), len(data) - ANCHOR + 1
-    hashes = bytesets.mix(value[:count] * bytesets.BASE + value[8 : 8 + count])
+    hashes = np.zeros(count, np.uint64)
+    for start in range(0, ANCHOR, 8):
+        hashes = hashes * bytesets.BASE + value[start : start + count]
+    hashes = bytesets.mix(hashes)
     width, span = 1, length - ANCHOR + 1
     while 2 * width <= span:
         hashes = np.minimum(hashes[:-width], hashes[width:])
@@ -170,6 +174,14 @@ ANCHOR_ROWS = pa.schema(
 )
 
 
+def short(anchor: np.ndarray) -> np.ndarray:
+    """The upper half of anchors, which is what tasks exchange to find common ones.
+
+    The bucket adds some of the lower half. A rare mix-up only sends a run to the sort in vain.
+    """
+    return (anchor >> np.uint64(32)).astype(np.uint32)
+
+
 def shared_anchors(documents: DataFrame, length: int, buckets: int) -> DataFrame:
     """(doc_id, anchors): the anchors that a document has in common with another one.
 
@@ -191,12 +203,13 @@ def shared_anchors(documents: DataFrame, length: int, buckets: int) -> DataFrame
                 sizes = bytesets.run_lengths(starts, len(anchor))
                 common = np.repeat(sizes > 1, sizes)
                 yield settled_rows(
-                    packed(["doc_id", "anchors"], [doc[common]], anchor[common]), ANCHOR_ROWS, buckets
+                    packed(["doc_id", "anchors"], [doc[common]], short(anchor[common])), ANCHOR_ROWS, buckets
                 )
+                sent = starts[np.argsort(doc[starts], kind="stable")]
                 yield sent_rows(
                     [
-                        {"bucket": b, "anchors": own.tobytes(), "owners": of.tobytes()}
-                        for b, (own, of) in bytesets.by_bucket(anchor[starts], doc[starts], buckets=buckets)
+                        {"bucket": b, "anchors": short(own).tobytes(), "owners": of.tobytes()}
+                        for b, (own, of) in bytesets.by_bucket(anchor[sent], doc[sent], buckets=buckets)
                     ],
                     ANCHOR_ROWS,
                 )
@@ -208,7 +221,7 @@ def shared_anchors(documents: DataFrame, length: int, buckets: int) -> DataFrame
             rest = batch.filter(batch.column("doc_id").is_null())
             anchors += rest.column("anchors").to_pylist()
             owners += rest.column("owners").to_pylist()
-        anchor, doc = joined(anchors, np.uint64), joined(owners, np.int64)
+        anchor, doc = joined(anchors, np.uint32), joined(owners, np.int64)
         order = np.argsort(anchor)
         anchor, doc = anchor[order], doc[order]
         starts = bytesets.run_starts(anchor)
@@ -235,6 +248,14 @@ RUN_ROWS = pa.schema(
 SPANS = ["doc_id", "text_key", "spans"]
 
 
+def pack(column: np.ndarray) -> bytes:
+    return zstandard.ZstdCompressor(level=1).compress(column.tobytes())
+
+
+def unpack(part: bytes) -> bytes:
+    return zstandard.ZstdDecompressor().decompress(part)
+
+
 def covered_spans(marked: DataFrame, length: int, buckets: int) -> DataFrame:
     """(doc_id, text_key, spans): byte ranges of windows that also start in a smaller document.
 
@@ -248,10 +269,10 @@ def covered_spans(marked: DataFrame, length: int, buckets: int) -> DataFrame:
             shared = batch.column("anchors").to_pylist()
             for low, data, offsets in text_chunks(batch):
                 row, anchor, first, last = window_runs(data, offsets, length)
-                marks = [joined(shared[low + r], np.uint64) for r in range(len(offsets) - 1)]
+                marks = [joined(shared[low + r], np.uint32) for r in range(len(offsets) - 1)]
                 owner = np.repeat(np.arange(len(marks), dtype=np.uint64), [len(m) for m in marks])
-                within = lambda a, r: bytesets.mix(a + r * bytesets.BASE)
-                keep = np.isin(within(anchor, row.astype(np.uint64)), within(np.concatenate(marks), owner))
+                within = lambda a, r: (r << np.uint64(32)) | a
+                keep = np.isin(within(short(anchor), row.astype(np.uint64)), within(np.concatenate(marks), owner))
                 row, anchor, first, last = row[keep], anchor[keep], first[keep], last[keep]
                 doc, key, size = ids[low + row], keys[low + row], last - first + length - 1
                 sums, inverse = bytesets.prefix_hashes(data)
@@ -269,7 +290,7 @@ def covered_spans(marked: DataFrame, length: int, buckets: int) -> DataFrame:
                 for b, (*own, at, width) in bytesets.by_bucket(anchor[left], *columns, buckets=buckets):
                     own.append(data[bytesets.concatenated_ranges(at, width)])
                     blobs = zip([*RUN_COLUMNS, "text"], own, strict=True)
-                    rows.append({"bucket": b} | {name: column.tobytes() for name, column in blobs})
+                    rows.append({"bucket": b} | {name: pack(column) for name, column in blobs})
                 yield sent_rows(rows, RUN_ROWS)
 
     def sort(batches):
@@ -278,7 +299,7 @@ def covered_spans(marked: DataFrame, length: int, buckets: int) -> DataFrame:
             yield batch.filter(batch.column("doc_id").is_valid()).select(SPANS)
             rest = batch.filter(batch.column("doc_id").is_null())
             for name, parts in blobs.items():
-                parts += rest.column(name).to_pylist()
+                parts += [unpack(part) for part in rest.column(name).to_pylist()]
         runs = {name: joined(blobs.pop(name), kind) for name, kind in RUN_COLUMNS.items()}
         text = joined(blobs.pop("text"), np.uint8)
         size = runs["count"] + length - 1
@@ -358,7 +379,7 @@ def without_repeats(documents: DataFrame, length: int = 50, whole_characters: bo
     kept (the remaining bytes; null if nothing was removed) and kept_sha256. Null texts are
     empty. Documents with equal ids do not affect each other, and rows with a null id neither
     lose nor cause anything. With ``whole_characters``, a character stays if any of its bytes
-    does. ``length`` is at least 16. Other columns are ignored.
+    does. ``length`` is at least 24. Other columns are ignored.
     """
     spark = documents.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))

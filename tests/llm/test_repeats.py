@@ -29,7 +29,7 @@ def removed_by_lookup(rows, length):
     return sorted(map(str, out))
 
 
-@pytest.mark.parametrize("length", [16, 21, 50])
+@pytest.mark.parametrize("length", [24, 29, 50])
 def test_same_bytes_as_looking_up_every_window(spark, monkeypatch, length):
     monkeypatch.setattr(repeats, "CHUNK_BYTES", 3000)
     monkeypatch.setattr(repeats, "WINDOWS_AT_ONCE", 500)
