@@ -34,6 +34,13 @@ NON_BLANK = byte_class([(0x20, 0x20), (0x09, 0x0D)], inside=False)
 ALPHANUMERIC = byte_class([(0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF)], inside=True)
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.RecordBatch]:
+    """Shorter batches of the same rows, so that a task holds less derived data at once."""
+    for batch in batches:
+        for low in range(0, len(batch), rows):
+            yield batch.slice(low, rows)
+
+
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a text column and its ``len + 1`` offsets; a null text is empty."""
     column = column.cast(pa.large_string())

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelake.llm.bytesets import slices
 from carelake.llm.labelled import remainder
 
 UNDETERMINED = "und"
@@ -25,7 +26,7 @@ TRAINING_DOCUMENTS = 3000
 VOCABULARY = 40_000
 LONGEST_GRAM = 5
 #: Scores of unseen words that a task remembers before it starts anew.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 16
 
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -150,7 +151,7 @@ def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     def predict(batches):
         scorer = Scorer(shared.value)
-        for batch in batches:
+        for batch in slices(batches):
             found = [scorer.predict(t.as_py()) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
                 [

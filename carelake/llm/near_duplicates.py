@@ -79,7 +79,7 @@ def profile(documents: DataFrame, size: int, percent: int, buckets: int) -> Data
 
     def spread(batches):
         seen = 0
-        for batch in batches:
+        for batch in bytesets.slices(batches):
             rows, low, owners, known = [], [], [], set()
             for doc, shingles in zip(
                 batch.column("doc_id").to_pylist(), bytesets.shingle_sets(batch.column("text"), size), strict=True
@@ -130,7 +130,7 @@ def stored_sets(documents: DataFrame, wanted: DataFrame, size: int) -> DataFrame
     """(set_id, n, shingles) of the documents that stand for the wanted sets."""
 
     def shingled(batches):
-        for batch in batches:
+        for batch in bytesets.slices(batches):
             sets = list(bytesets.shingle_sets(batch.column("text"), size))
             yield pa.RecordBatch.from_arrays(
                 [

@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.bytesets import text_buffer
+from carelake.llm.bytesets import slices, text_buffer
 from carelake.llm.labelled import fit_logistic, labelled_texts, remainder, sigmoid
 
 #: Labelled documents of each class used for the dictionaries and the curve.
@@ -77,7 +77,7 @@ def quality_scores(documents: DataFrame, model: QualityModel) -> DataFrame:
     """
 
     def score(batches):
-        for batch in batches:
+        for batch in slices(batches):
             data, offsets = text_buffer(batch.column("text"))
             whole = memoryview(data.tobytes())
             texts = [whole[a:b] for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
