@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm import bytesets
-from carelake.session import fresh_dir
 
 ANCHOR = 24
 SHALLOW = 16
@@ -340,33 +339,39 @@ def covered_spans(marked: DataFrame, length: int, buckets: int) -> DataFrame:
     )
 
 
-def cut(marked: DataFrame, whole_characters: bool) -> DataFrame:
-    """Remove the spans from each text: (doc_id, text_key, n_removed, n_spans, kept)."""
+def cut(found: DataFrame, whole_characters: bool) -> DataFrame:
+    """Remove the spans from each text; texts without spans pass with what is known of them."""
 
     def remove(batches):
         for batch in batches:
             removed, pieces, kept = [], [], []
             for text, spans in zip(batch.column("text"), batch.column("spans").to_pylist(), strict=True):
-                data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
-                spans = joined(spans or [], np.int64).reshape(-1, 2)
+                if spans is None:
+                    removed.append(0)
+                    pieces.append(0)
+                    kept.append(None)
+                    continue
+                data = np.frombuffer(text.as_py().encode(), np.uint8)
+                spans = joined(spans, np.int64).reshape(-1, 2)
                 depth = np.zeros(len(data) + 1, np.int64)
                 np.add.at(depth, spans[:, 0], 1)
                 np.add.at(depth, spans[:, 1], -1)
                 gone = np.cumsum(depth)[:-1] > 0
-                if whole_characters and len(data):
+                if whole_characters:
                     heads = np.flatnonzero((data & 0xC0) != 0x80)
                     gone = np.repeat(np.minimum.reduceat(gone, heads), bytesets.run_lengths(heads, len(data)))
                 removed.append(int(gone.sum()))
-                pieces.append(int((gone & ~np.r_[False, gone[:-1]][: len(gone)]).sum()))
+                pieces.append(int((gone & ~np.r_[False, gone[:-1]]).sum()))
                 kept.append(data[~gone].tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text_key")]
+                [batch.column(c) for c in ("doc_id", "text_key", "n_bytes", "whole_sha256")]
                 + [pa.array(removed, pa.int64()), pa.array(pieces, pa.int64()), pa.array(kept, pa.binary())],
-                ["doc_id", "text_key", "n_removed", "n_spans", "kept"],
+                ["doc_id", "text_key", "n_bytes", "whole_sha256", "n_removed", "n_spans", "kept"],
             )
 
-    return marked.select("doc_id", "text_key", "text", "spans").mapInArrow(
-        remove, "doc_id long, text_key long, n_removed long, n_spans long, kept binary"
+    return found.mapInArrow(
+        remove,
+        "doc_id long, text_key long, n_bytes long, whole_sha256 string, n_removed long, n_spans long, kept binary",
     )
 
 
@@ -380,42 +385,37 @@ def without_repeats(documents: DataFrame, length: int = 50, whole_characters: bo
     empty. Documents with equal ids do not affect each other, and rows with a null id neither
     lose nor cause anything. With ``whole_characters``, a character stays if any of its bytes
     does. ``length`` is at least 24. Other columns are ignored.
+
+    Both joins take the texts by doc_id alone, so that Spark shuffles them once for both.
     """
-    spark = documents.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    folder = fresh_dir(spark, "repeats")
+    buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
-    texts = documents.select(F.col("doc_id").cast("long"), text)
+    # Spark sees that both joins read the same texts only if no needless cast renames the id.
+    wide = dict(documents.dtypes)["doc_id"] == "bigint"
+    every = documents.select("doc_id" if wide else F.col("doc_id").cast("long"), text)
+    texts, text_key = every.where("doc_id is not null"), F.xxhash64("doc_id", "text").alias("text_key")
     shared = shared_anchors(texts, length, buckets).groupBy("doc_id").agg(F.collect_list("anchors").alias("anchors"))
-    texts.join(shared, "doc_id", "left").select(
+    marked = texts.join(shared, "doc_id").select("doc_id", text_key, "text", "anchors")
+    # A fixed order makes a repeated task form the same chunks again.
+    spans = covered_spans(marked.sortWithinPartitions("doc_id", "text_key"), length, buckets)
+    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("text_key", "spans")).alias("found"))
+    own = F.transform(F.filter("found", lambda s: s["text_key"] == F.col("text_key")), lambda s: s["spans"])
+    found = texts.join(spans, "doc_id", "left").select("doc_id", text_key, "text", "found")
+    found = found.unionByName(every.where("doc_id is null").select("doc_id", text_key, "text"), allowMissingColumns=True)
+    found = found.withColumn("spans", F.when(F.size(own) > 0, own)).select(
         "doc_id",
-        F.xxhash64("doc_id", "text").alias("text_key"),
+        "text_key",
         F.octet_length("text").cast("long").alias("n_bytes"),
-        F.when(F.col("anchors").isNotNull(), F.col("text")).alias("text"),
-        F.when(F.col("anchors").isNull(), F.sha2(F.col("text").cast("binary"), 256)).alias("whole_sha256"),
-        "anchors",
-    ).write.parquet(f"{folder}/marked")
-    stored = spark.read.parquet(f"{folder}/marked")
-    marked = stored.where("anchors is not null")
-    spans = covered_spans(marked, length, buckets).groupBy("doc_id", "text_key")
-    found = marked.join(spans.agg(F.collect_list("spans").alias("spans")), ["doc_id", "text_key"], "left")
-    changed = cut(found, whole_characters).select(
+        F.when(F.col("spans").isNull(), F.sha2(F.col("text").cast("binary"), 256)).alias("whole_sha256"),
+        F.when(F.col("spans").isNotNull(), F.col("text")).alias("text"),
+        "spans",
+    )
+    return cut(found, whole_characters).select(
         "doc_id",
         "text_key",
-        (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"),
+        "n_bytes",
         "n_removed",
         "n_spans",
         F.when(F.col("n_removed") > 0, F.col("kept")).alias("kept"),
-        F.sha2("kept", 256).alias("kept_sha256"),
-    )
-    none = F.lit(0).cast("long")
-    same = stored.where("anchors is null").select(
-        "doc_id",
-        "text_key",
-        "n_bytes",
-        none.alias("n_removed"),
-        none.alias("n_spans"),
-        F.lit(None).cast("binary").alias("kept"),
-        F.col("whole_sha256").alias("kept_sha256"),
+        F.coalesce("whole_sha256", F.sha2("kept", 256)).alias("kept_sha256"),
     )
-    return changed.unionByName(same)
