@@ -220,7 +220,8 @@ def delivery_sessions_result(spark: SparkSession, out_dir: str) -> DataFrame:
 REVENUE_PARTIALS = T.StructType(
     [
         T.StructField("month", T.StringType()),
-        T.StructField("month_end", T.DateType()),
+        T.StructField("closes_at", T.TimestampType()),
+        T.StructField("late", T.BooleanType()),
         T.StructField("claims", T.LongType()),
         T.StructField("revenue", T.DecimalType(38, 6)),
         T.StructField("last_received", T.TimestampType()),
@@ -229,10 +230,13 @@ REVENUE_PARTIALS = T.StructType(
 )
 
 
-def _revenue_partial(batch: DataFrame, as_of: date, rules: Rules) -> DataFrame:
+def _revenue_partial(batch: DataFrame, as_of: date, watermark_days: int, rules: Rules) -> DataFrame:
     clean = claims_clean(batch, as_of, rules).where(F.col("claim_date").isNotNull())
-    return clean.groupBy(month_label("claim_date").alias("month")).agg(
-        F.last_day(F.min("claim_date")).alias("month_end"),
+    closes_at = F.to_timestamp(F.date_add(F.last_day("claim_date"), watermark_days + 1))
+    late = F.coalesce(F.col("received_at") >= closes_at, F.lit(False))
+    return clean.groupBy(
+        month_label("claim_date").alias("month"), closes_at.alias("closes_at"), late.alias("late")
+    ).agg(
         F.count(F.lit(1)).alias("claims"),
         F.sum(money("claim_amount")).cast("decimal(38,6)").alias("revenue"),
         F.max("received_at").alias("last_received"),
@@ -240,47 +244,34 @@ def _revenue_partial(batch: DataFrame, as_of: date, rules: Rules) -> DataFrame:
 
 
 def monthly_revenue_stream(
-    stream: DataFrame, out_dir: str, checkpoint_dir: str, as_of: date, rules: Rules = DEFAULT_RULES
+    stream: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    as_of: date,
+    watermark_days: int = 90,
+    rules: Rules = DEFAULT_RULES,
 ) -> None:
-    """Stream per care month partial claim counts and exact revenue of clean claims, per micro-batch."""
-    write_batches(stream, lambda b: _revenue_partial(b, as_of, rules), out_dir, checkpoint_dir)
+    """Stream partial claim counts and exact revenue of clean claims per care month, on time or late.
+
+    A month closes ``watermark_days`` days after its last day. A claim is late if it arrives
+    after that, which depends on its own arrival only and not on how files fall into
+    micro-batches. A claim without an arrival time is on time.
+    """
+    write_batches(stream, lambda b: _revenue_partial(b, as_of, watermark_days, rules), out_dir, checkpoint_dir)
 
 
-def monthly_revenue_result(spark: SparkSession, out_dir: str, watermark_days: int = 90) -> DataFrame:
-    """Monthly revenue by care month, each month closed once arrivals pass its end by the watermark.
+def monthly_revenue_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per care month: claims and revenue received before it closed, whether it is closed, late claims.
 
-    The watermark after a micro-batch is the latest arrival of a clean dated
-    claim seen so far. A month closes in the first micro-batch whose watermark
-    is past the month's last day plus ``watermark_days``; its figures count only
-    the micro-batches up to that one, so later stragglers no longer change a
-    closed month and are reported as ``late_claims`` instead. All of this runs
-    over the partials, one row per (micro-batch, month).
+    A month is closed once any clean dated claim has arrived after its closing time. Late claims
+    no longer change its revenue.
     """
     parts = read_batches(spark, out_dir, REVENUE_PARTIALS)
-    upto = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, 0)
-    marks = parts.groupBy("batch").agg(F.max("last_received").alias("m")).select(
-        F.col("batch"), F.max("m").over(upto).alias("at"), F.lit(1).alias("kind")
-    )
-    deadlines = parts.select("month", "month_end").distinct().select(
-        F.col("month"),
-        F.to_timestamp(F.date_add("month_end", watermark_days + 1)).alias("at"),
-        F.lit(0).alias("kind"),
-    )
-    # Deadlines and watermarks in one timeline: a month closes at the first
-    # watermark at or after its deadline (deadlines sort before equal marks).
-    timeline = deadlines.unionByName(marks, allowMissingColumns=True)
-    ahead = Window.orderBy("at", "kind", "batch").rowsBetween(0, Window.unboundedFollowing)
-    closing = (
-        timeline.withColumn("closed_in_batch", F.min("batch").over(ahead))
-        .where(F.col("kind") == 0)
-        .select("month", "closed_in_batch")
-    )
-    tagged = parts.join(closing, "month", "left").withColumn(
-        "on_time", F.col("closed_in_batch").isNull() | (F.col("batch") <= F.col("closed_in_batch"))
-    )
-    return tagged.groupBy("month").agg(
-        F.sum(F.when(F.col("on_time"), F.col("claims"))).cast("bigint").alias("claims"),
-        F.sum(F.when(F.col("on_time"), F.col("revenue"))).cast("double").alias("revenue"),
-        F.max(F.col("closed_in_batch").isNotNull()).alias("closed"),
-        F.coalesce(F.sum(F.when(~F.col("on_time"), F.col("claims"))), F.lit(0)).cast("bigint").alias("late_claims"),
+    latest = parts.agg(F.max("last_received")).first()[0]
+    on_time = lambda c: F.coalesce(F.sum(F.when(~F.col("late"), F.col(c))), F.lit(0))
+    return parts.groupBy("month").agg(
+        on_time("claims").cast("bigint").alias("claims"),
+        on_time("revenue").cast("double").alias("revenue"),
+        F.coalesce(F.max("closes_at") <= F.lit(latest).cast("timestamp"), F.lit(False)).alias("closed"),
+        F.coalesce(F.sum(F.when(F.col("late"), F.col("claims"))), F.lit(0)).cast("bigint").alias("late_claims"),
     )
