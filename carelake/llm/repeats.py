@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -168,8 +169,16 @@ def joined(rows: list[bytes], kind) -> np.ndarray:
     return np.frombuffer(b"".join(rows), kind)
 
 
+def pack(column: np.ndarray) -> bytes:
+    return zstandard.ZstdCompressor(level=1).compress(column.tobytes())
+
+
+def unpack(part: bytes) -> bytes:
+    return zstandard.ZstdDecompressor().decompress(part)
+
+
 ANCHOR_ROWS = pa.schema(
-    [("bucket", pa.int32()), ("doc_id", pa.int64()), ("anchors", pa.binary()), ("owners", pa.binary())]
+    [("bucket", pa.int32()), ("settled", pa.bool_()), ("anchors", pa.binary()), ("owners", pa.binary())]
 )
 
 
@@ -186,10 +195,11 @@ def shared_anchors(documents: DataFrame, length: int, buckets: int) -> DataFrame
 
     Anchors shared within a chunk of neighbouring documents are settled there, and only the
     smallest document's is sent on. So the task that gathers an anchor of very many documents
-    gets it once per chunk.
+    gets it once per chunk. Every exchange packs many anchors and their documents in one row.
     """
 
     def spread(batches):
+        seen = 0
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             for low, data, offsets in text_chunks(batch):
@@ -200,42 +210,60 @@ def shared_anchors(documents: DataFrame, length: int, buckets: int) -> DataFrame
                 anchor, doc = anchor[order], doc[order]
                 starts = bytesets.run_starts(anchor)
                 sizes = bytesets.run_lengths(starts, len(anchor))
-                common = np.repeat(sizes > 1, sizes)
-                yield settled_rows(
-                    packed(["doc_id", "anchors"], [doc[common]], short(anchor[common])), ANCHOR_ROWS, buckets
-                )
+                common = np.flatnonzero(np.repeat(sizes > 1, sizes))
+                common = common[np.argsort(doc[common], kind="stable")]
+                rows = [(seen % buckets, True, short(anchor[common]), doc[common])]
+                seen += 1
                 sent = starts[np.argsort(doc[starts], kind="stable")]
+                for b, (own, of) in bytesets.by_bucket(anchor[sent], doc[sent], buckets=buckets):
+                    rows.append((b, False, short(own), of))
                 yield sent_rows(
                     [
-                        {"bucket": b, "anchors": short(own).tobytes(), "owners": of.tobytes()}
-                        for b, (own, of) in bytesets.by_bucket(anchor[sent], doc[sent], buckets=buckets)
+                        {"bucket": b, "settled": known, "anchors": own.tobytes(), "owners": pack(of)}
+                        for b, known, own, of in rows
                     ],
                     ANCHOR_ROWS,
                 )
 
+    def gathered(rows) -> tuple[np.ndarray, np.ndarray]:
+        owners = [unpack(part) for part in rows.column("owners").to_pylist()]
+        return joined(rows.column("anchors").to_pylist(), np.uint32), joined(owners, np.int64)
+
     def match(batches):
-        anchors, owners = [], []
+        found, open_rows = [], [(np.zeros(0, np.uint32), np.zeros(0, np.int64))]
         for batch in batches:
-            yield batch.filter(batch.column("doc_id").is_valid()).select(["doc_id", "anchors"])
-            rest = batch.filter(batch.column("doc_id").is_null())
-            anchors += rest.column("anchors").to_pylist()
-            owners += rest.column("owners").to_pylist()
-        anchor, doc = joined(anchors, np.uint32), joined(owners, np.int64)
+            found.append(gathered(batch.filter(batch.column("settled"))))
+            open_rows.append(gathered(batch.filter(pc.invert(batch.column("settled")))))
+        anchor, doc = (np.concatenate(c) for c in zip(*open_rows, strict=True))
         order = np.argsort(anchor)
         anchor, doc = anchor[order], doc[order]
         starts = bytesets.run_starts(anchor)
         if len(starts):
             several = np.minimum.reduceat(doc, starts) != np.maximum.reduceat(doc, starts)
             several = np.repeat(several, bytesets.run_lengths(starts, len(anchor)))
-            yield packed(["doc_id", "anchors"], [doc[several]], anchor[several])
+            found.append((anchor[several], doc[several]))
+        if found:
+            anchor, doc = (np.concatenate(c) for c in zip(*found, strict=True))
+            order = np.argsort(doc, kind="stable")
+            mixed = bytesets.mix(doc[order].view(np.uint64))
+            yield sent_rows(
+                [
+                    {"bucket": b, "anchors": own.tobytes(), "owners": pack(of)}
+                    for b, (_, own, of) in bytesets.by_bucket(mixed, anchor[order], doc[order], buckets=buckets)
+                ],
+                ANCHOR_ROWS,
+            )
 
-    return (
-        documents.where("doc_id is not null")
-        .select("doc_id", "text")
-        .mapInArrow(spread, "bucket int, doc_id long, anchors binary, owners binary")
-        .repartitionById(buckets, F.col("bucket"))
-        .mapInArrow(match, "doc_id long, anchors binary")
-    )
+    def by_document(batches):
+        parts = [gathered(batch) for batch in batches]
+        if parts:
+            anchor, doc = (np.concatenate(c) for c in zip(*parts, strict=True))
+            yield packed(["doc_id", "anchors"], [doc], anchor)
+
+    columns = "bucket int, settled boolean, anchors binary, owners binary"
+    sent = documents.select("doc_id", "text").mapInArrow(spread, columns)
+    matched = sent.repartitionById(buckets, F.col("bucket")).mapInArrow(match, columns)
+    return matched.repartitionById(buckets, F.col("bucket")).mapInArrow(by_document, "doc_id long, anchors binary")
 
 
 #: Columns of window runs on their way to the task that sorts them; each holds many values.
@@ -247,14 +275,6 @@ RUN_ROWS = pa.schema(
 SPANS = ["doc_id", "text_key", "spans"]
 
 
-def pack(column: np.ndarray) -> bytes:
-    return zstandard.ZstdCompressor(level=1).compress(column.tobytes())
-
-
-def unpack(part: bytes) -> bytes:
-    return zstandard.ZstdDecompressor().decompress(part)
-
-
 def covered_spans(marked: DataFrame, length: int, buckets: int) -> DataFrame:
     """(doc_id, text_key, spans): byte ranges of windows that also start in a smaller document.
 
@@ -268,7 +288,7 @@ def covered_spans(marked: DataFrame, length: int, buckets: int) -> DataFrame:
             shared = batch.column("anchors").to_pylist()
             for low, data, offsets in text_chunks(batch):
                 row, anchor, first, last = window_runs(data, offsets, length)
-                marks = [joined(shared[low + r], np.uint32) for r in range(len(offsets) - 1)]
+                marks = [np.frombuffer(shared[low + r], np.uint32) for r in range(len(offsets) - 1)]
                 owner = np.repeat(np.arange(len(marks), dtype=np.uint64), [len(m) for m in marks])
                 within = lambda a, r: (r << np.uint64(32)) | a
                 keep = np.isin(within(short(anchor), row.astype(np.uint64)), within(np.concatenate(marks), owner))
@@ -394,8 +414,7 @@ def without_repeats(documents: DataFrame, length: int = 50, whole_characters: bo
     wide = dict(documents.dtypes)["doc_id"] == "bigint"
     every = documents.select("doc_id" if wide else F.col("doc_id").cast("long"), text)
     texts, text_key = every.where("doc_id is not null"), F.xxhash64("doc_id", "text").alias("text_key")
-    shared = shared_anchors(texts, length, buckets).groupBy("doc_id").agg(F.collect_list("anchors").alias("anchors"))
-    marked = texts.join(shared, "doc_id").select("doc_id", text_key, "text", "anchors")
+    marked = texts.join(shared_anchors(texts, length, buckets), "doc_id").select("doc_id", text_key, "text", "anchors")
     # A fixed order makes a repeated task form the same chunks again.
     spans = covered_spans(marked.sortWithinPartitions("doc_id", "text_key"), length, buckets)
     spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("text_key", "spans")).alias("found"))
