@@ -13,19 +13,27 @@ def remainder(column: str, modulus: int) -> Column:
     return F.crc32(F.col(column).cast("string")) % modulus
 
 
-def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, per_class: int) -> pd.DataFrame:
+def labelled_texts(
+    documents: DataFrame, labels: DataFrame, label: str, per_class: int
+) -> tuple[pd.DataFrame, float]:
     """(text, label) of at most ``per_class`` labelled documents of class 0 and of class 1.
 
     The choice follows a hash of doc_id, so it does not depend on order or partitions. Rows
     with a null label, id or text are left out.
+
+    The second result makes up for a class of which only a part was taken: added to the log odds
+    of class 1 that hold in the sample, it gives those among all labelled documents.
     """
     rows = labels.where(F.col("doc_id").isNotNull()).select("doc_id", F.col(label).cast("int").alias("label"))
+    sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    per_taken = [max(1.0, sizes.get(c, 0) / per_class) for c in (0, 1)]
     order = F.xxhash64("doc_id")
     chosen = [rows.where(F.col("label") == c).orderBy(order, "doc_id").limit(per_class) for c in (0, 1)]
     chosen = F.broadcast(chosen[0].unionByName(chosen[1]))  # at most 2 * per_class ids
     texts = documents.select("doc_id", F.col("text").cast("string")).where(F.col("text").isNotNull())
     found = texts.join(chosen, "doc_id").toPandas()
-    return found.sort_values(["doc_id", "text"], ignore_index=True)[["text", "label"]]
+    examples = found.sort_values(["doc_id", "text"], ignore_index=True)[["text", "label"]]
+    return examples, float(np.log(per_taken[1] / per_taken[0]))
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ logistic curve fitted on labelled texts that are in neither dictionary.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -96,7 +96,9 @@ def document_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     score of 0.3 on.
     """
     known = labels.where(remainder("doc_id", 5) != 0)
-    model = fit_quality(labelled_texts(documents, known, "quality", TRAINING_DOCUMENTS))
+    examples, shift = labelled_texts(documents, known, "quality", TRAINING_DOCUMENTS)
+    model = fit_quality(examples)
+    model = replace(model, weights=(*model.weights[:-1], model.weights[-1] + shift))
     held_out = F.coalesce(remainder("doc_id", 5) == 0, F.lit(False))
     return quality_scores(documents, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")

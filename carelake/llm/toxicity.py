@@ -8,7 +8,7 @@ a weight for every pair of terms that occur together.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -165,7 +165,9 @@ def document_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     from a score of 0.3 on.
     """
     known = labels.where(remainder("doc_id", 4) != 2)
-    model = fit_toxicity(labelled_texts(documents, known, "toxic", TRAINING_DOCUMENTS))
+    examples, shift = labelled_texts(documents, known, "toxic", TRAINING_DOCUMENTS)
+    model = fit_toxicity(examples)
+    model = replace(model, bias=model.bias + shift)
     held_out = F.coalesce(remainder("doc_id", 4) == 2, F.lit(False))
     return toxicity_scores(documents, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")

@@ -113,6 +113,22 @@ def test_classifiers_on_held_out_documents(spark):
     assert {r["lang_pred"] for r in rows if r["doc_id"] in (400, 401, 402)} == {"und"}
 
 
+@pytest.mark.parametrize(
+    ("module", "job", "label"),
+    [(quality, quality.document_quality, "quality"), (toxicity, toxicity.document_toxicity, "toxic")],
+)
+@pytest.mark.parametrize("share", [0.1, 0.9])
+def test_scores_keep_the_class_mix_of_all_labels(spark, monkeypatch, module, job, label, share):
+    """Texts that tell nothing score the share of class 1, however few of a class are learned from."""
+    rng = random.Random(4)
+    docs = [(i, " ".join(rng.choices("abcdefgh", k=30))) for i in range(1000)]
+    labels = [(i, int(rng.random() < share)) for i in range(1000)]
+    monkeypatch.setattr(module, "TRAINING_DOCUMENTS", 60)
+    documents = spark.createDataFrame(docs, "doc_id long, text string")
+    found = job(documents, spark.createDataFrame(labels, f"doc_id long, {label} int")).collect()
+    assert abs(np.mean([r["score"] for r in found]) - share) < 0.1
+
+
 def test_classifiers_without_rows_or_labels(spark):
     docs, labels = made_up_documents(spark, 5)
     for job in (quality.document_quality, toxicity.document_toxicity):
