@@ -29,6 +29,8 @@ ATTRIBUTE = re.compile(r"(class|id|role|data-part)\s*=\s*(?:\"([^\"]*)\"|'([^']*
 EMPTY = set("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN = set("head script style template noscript svg iframe object select textarea title".split())
 RAW = {"script", "style", "textarea", "title"}
+#: Elements that can stand in a head; any other one, or text, ends a head that was left open.
+IN_HEAD = set("base basefont bgsound head link meta noframes noscript script style template title".split())
 BLOCKS = set(
     "address article aside blockquote body caption dd details div dl dt fieldset figcaption figure footer form h1 h2"
     " h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody tfoot thead tr ul".split()
@@ -66,7 +68,7 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str | None]]]:
     """The elements of a page in order, and its text pieces as (element, text).
 
     A piece with text None is the edge of a block. Unclosed and misplaced tags are accepted, and
-    text of hidden elements is left out.
+    text of hidden elements is left out. A head without an end tag ends where the body begins.
     """
     nodes, pieces, stack, at, hidden = [Node("html", -1)], [], [0], 0, 0
 
@@ -79,6 +81,8 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str | None]]]:
                 pieces.append((node, None))
 
     def add(text: str):
+        if nodes[stack[-1]].tag == "head" and text.strip(" \t\n\f\r"):
+            close(len(stack) - 1)
         if text and not hidden:
             pieces.append((stack[-1], html.unescape(text)))
 
@@ -93,6 +97,10 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str | None]]]:
             if depth:
                 close(depth)
             continue
+        if tag == "body":
+            close(next((i for i in range(1, len(stack)) if nodes[stack[i]].tag == "head"), len(stack)))
+        elif nodes[stack[-1]].tag == "head" and tag not in IN_HEAD:
+            close(len(stack) - 1)
         stops = {"p"} if tag in BLOCKS else CLOSES.get(tag, set())
         for i in range(len(stack) - 1, 0, -1):
             open_tag = nodes[stack[i]].tag

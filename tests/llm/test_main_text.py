@@ -38,6 +38,13 @@ def test_text_of_a_page_and_odd_rows(spark, trees):
     assert [r["n_chars"] for r in found if r["page_id"] in (2, 3)] == [0, 0]
 
 
+@pytest.mark.parametrize("begin", ["<body>", "", "</head><body>", "<noscript><img src=x><body>"])
+@pytest.mark.parametrize("text", ["<p>One two.</p>", "One two.", "<custom-part>One two.</custom-part>"])
+def test_a_head_ends_where_the_body_begins(begin, text):
+    page = f"<html><head><meta charset=utf-8>\n<title>Name</title>\n<script>x()</script>{begin}{text}</html>"
+    assert "".join(t for _, t in mt.parse(page)[1] if t).strip() == "One two."
+
+
 def test_decoding_takes_nothing_back_below_a_cut():
     nodes = [mt.Node("html", -1), mt.Node("article", 0), mt.Node("div", 1), mt.Node("p", 2), mt.Node("p", 1)]
     chosen = mt.decode(nodes, np.array([0.01, 0.99, 0.001, 0.6, 0.9]))
