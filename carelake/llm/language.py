@@ -16,6 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from carelake.llm.bytesets import slices
 from carelake.llm.labelled import remainder
@@ -144,9 +145,15 @@ def word_counts(labelled: DataFrame) -> pd.DataFrame:
 def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """(doc_id, lang_pred, score) for every row.
 
-    ``lang_pred`` is ``und`` with score 0 if the text is null or has no letter. Repeated rows
-    and null ids are kept; other columns are ignored.
+    ``lang_pred`` is ``und`` with score 0 if the text is null or has no letter, or if the model
+    knows no language. Repeated rows and null ids are kept; other columns are ignored.
     """
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return with_languages(texts, model, ["doc_id"])
+
+
+def with_languages(documents: DataFrame, model: LanguageModel, columns: list[str]) -> DataFrame:
+    """The given columns of every row, with ``lang_pred`` and ``score`` of its text."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches):
@@ -155,15 +162,21 @@ def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
             found = [scorer.predict(t.as_py()) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("doc_id"),
+                    *[batch.column(c) for c in columns],
                     pa.array([f[0] for f in found], pa.string()),
                     pa.array([f[1] for f in found], pa.float64()),
                 ],
-                ["doc_id", "lang_pred", "score"],
+                [*columns, "lang_pred", "score"],
             )
 
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    schema = StructType([documents.schema[c] for c in columns]).add("lang_pred", "string").add("score", "double")
+    return documents.mapInArrow(predict, schema)
+
+
+def learned_languages(documents: DataFrame) -> LanguageModel:
+    """A model from the ``lang`` column of all documents but those held out."""
+    learn = (remainder("doc_id", 3) != 1) & F.col("lang").isNotNull() & F.col("text").isNotNull()
+    return fit_languages(word_counts(documents.where(learn).select("text", "lang")))
 
 
 def document_languages(documents: DataFrame) -> DataFrame:
@@ -171,7 +184,6 @@ def document_languages(documents: DataFrame) -> DataFrame:
 
     Documents whose crc32(doc_id) leaves 1 when divided by 3 are held out.
     """
-    learn = (remainder("doc_id", 3) != 1) & F.col("lang").isNotNull() & F.col("text").isNotNull()
-    model = fit_languages(word_counts(documents.where(learn).select("text", "lang")))
+    model = learned_languages(documents)
     held_out = F.coalesce(remainder("doc_id", 3) == 1, F.lit(False))
     return predict_languages(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -1,7 +1,9 @@
 """Prepare a text corpus for training: five stages from raw documents to token ids.
 
 Each stage takes (spark, docs, root) and returns a DataFrame. It works on everything that the
-stage before kept, and every stage but the last returns the columns of ``documents``.
+stage before kept, and every stage but the last returns the columns of ``documents`` and
+``row_id``. The first stage numbers the rows, and all later ones decide by that number. So rows
+with a null doc_id are treated like any others, and of rows that came twice one remains.
 """
 
 from __future__ import annotations
@@ -12,35 +14,62 @@ from pyspark.sql import functions as F
 from carelake.llm import decontaminate, language, near_duplicates, pieces, repeats
 from carelake.session import fresh_dir
 
+#: Column that tells rows apart, whatever their doc_id.
+ROW = "row_id"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """Every row with a ``row_id`` of its own, ascending by doc_id; rows without a doc_id come last."""
+    placed = docs.withColumn("_place", F.monotonically_increasing_id())
+    ordered = placed.orderBy(F.col("doc_id").asc_nulls_last(), "_place").drop("_place")
+    return ordered.withColumn(ROW, F.monotonically_increasing_id())
+
+
+def with_row_ids(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents as they are if they have row ids, else a stored copy that has."""
+    if ROW in docs.columns:
+        return docs
+    folder = fresh_dir(spark, "rows")
+    numbered(docs).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def by_row(docs: DataFrame) -> DataFrame:
+    """(doc_id, text) with the row id in place of doc_id, so that every row is judged by itself."""
+    return docs.select(F.col(ROW).alias("doc_id"), "text")
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without any language (no text or no letters), and set ``lang`` of the rest."""
-    found = language.document_languages(docs).where(F.col("lang_pred") != language.UNDETERMINED)
-    found = found.select("doc_id", F.col("lang_pred").alias("_lang")).dropDuplicates(["doc_id"])
-    return docs.join(found, "doc_id").withColumn("lang", F.col("_lang")).select(docs.columns)
+    rows = numbered(docs)
+    found = language.with_languages(rows, language.learned_languages(docs), rows.columns)
+    return found.where(F.col("lang_pred") != language.UNDETERMINED).withColumn("lang", F.col("lang_pred")).select(rows.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document of smallest id of every group of similar ones."""
-    classes = near_duplicates.near_duplicate_classes(docs)
-    return docs.join(classes.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of every group of similar ones: the first of the smallest doc_id."""
+    docs = with_row_ids(spark, docs)
+    classes = near_duplicates.near_duplicate_classes(by_row(docs))
+    kept = classes.where("doc_id = component_id").select(F.col("doc_id").alias(ROW))
+    return docs.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut passages that an earlier document has too; a document that was nothing else goes."""
-    found = repeats.without_repeats(docs, whole_characters=True).where("n_removed > 0")
-    cut = found.select("doc_id", F.col("text_key").alias("_key"), F.col("kept").cast("string").alias("_kept"))
-    cut = cut.dropDuplicates(["doc_id", "_key"])
-    keyed = docs.withColumn("_key", F.xxhash64(F.col("doc_id").cast("long"), F.coalesce("text", F.lit(""))))
+    """Cut passages that an earlier row has too; a document that was nothing else goes."""
+    docs = with_row_ids(spark, docs)
+    found = repeats.without_repeats(by_row(docs), whole_characters=True).where("n_removed > 0")
+    cut = found.select(F.col("doc_id").alias(ROW), F.col("kept").cast("string").alias("_kept"))
+    changed = docs.join(cut, ROW, "left").where(F.col("_kept").isNull() | (F.length(F.trim("_kept")) > 0))
     text = F.coalesce("_kept", "text")
-    changed = keyed.join(cut, ["doc_id", "_key"], "left").where(F.col("_kept").isNull() | (F.length(F.trim("_kept")) > 0))
     return changed.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents of which a twentieth or more comes from benchmark passages."""
-    found = decontaminate.benchmark_overlap(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    docs = with_row_ids(spark, docs)
+    found = decontaminate.benchmark_overlap(by_row(docs), spark.read.parquet(f"{root}/benchmark.parquet"))
+    hit = found.where("contaminated").select(F.col("doc_id").alias(ROW))
+    return docs.join(hit, ROW, "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -20,3 +20,17 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert set(found) == {*range(20), 20, 24, 25}
     assert all(r["round_trip"] and r["n_tokens"] == len(r["token_ids"]) for r in found.values())
     assert found[25]["n_tokens"] < found[24]["n_tokens"]
+
+
+def test_rows_are_told_apart_without_their_ids(spark, tmp_path):
+    """Documents without an id stay, and of a file that was loaded twice one copy stays."""
+    rng = random.Random(2)
+    text = lambda: " ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 7))) for _ in range(60))
+    rows = [(i, text(), "en", "s", 0) for i in range(10)] * 2
+    rows += [(None, text(), "en", "s", 0) for _ in range(5)] + [(3, text(), "en", "s", 0)]
+    rows += [(None, rows[4][1], "en", "s", 0)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    spark.createDataFrame(rows, schema).repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = [r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()]
+    assert sorted(found, key=str) == sorted([*range(10), 3, *[None] * 5], key=str)
