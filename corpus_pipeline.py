@@ -40,10 +40,14 @@ def by_row(docs: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without any language (no text or no letters), and set ``lang`` of the rest."""
-    rows = numbered(docs)
+    """Drop documents without text or letters, and set ``lang`` of the rest.
+
+    If no document tells its language, none can be learned, and ``lang`` stays as it is.
+    """
+    rows = numbered(docs.where(F.col("text").rlike(r"\p{L}")))
     found = language.with_languages(rows, language.learned_languages(docs), rows.columns)
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).withColumn("lang", F.col("lang_pred")).select(rows.columns)
+    known = F.when(F.col("lang_pred") != language.UNDETERMINED, F.col("lang_pred"))
+    return found.withColumn("lang", F.coalesce(known, "lang")).select(rows.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -34,3 +34,10 @@ def test_rows_are_told_apart_without_their_ids(spark, tmp_path):
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     found = [r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()]
     assert sorted(found, key=str) == sorted([*range(10), 3, *[None] * 5], key=str)
+
+
+def test_documents_stay_if_no_language_is_known(spark):
+    rows = [(1, "some words", None), (2, "12 !", None), (3, None, None), (4, "é", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = corpus_pipeline.identify_language(spark, docs, "").collect()
+    assert sorted((r["doc_id"], r["lang"]) for r in found) == [(1, None), (4, None)]
