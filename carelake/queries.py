@@ -14,7 +14,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.operators import analytics, approx, enrich, graph, history, metrics, models, patterns, quality
+from carelake.operators import analytics, approx, enrich, graph, history, metrics, models, patterns, quality, timeline
 from carelake.plans import batch_job, catalog, lake
 from carelake.rules import REPORT_DATE
 from carelake.session import fresh_dir
@@ -361,3 +361,10 @@ def claim_arrival_lag(spark: SparkSession, root: str) -> DataFrame:
 def state_value_review(spark: SparkSession, root: str) -> DataFrame:
     """Every raw roster state text with its normalised form, rows and patients."""
     return quality.state_value_review(read_feed(spark, root, "patients"))
+
+
+def patient_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Every clean patient's claims and procedures, numbered in date order."""
+    c = Clean(spark, root)
+    folder = fresh_dir(spark, "timeline")
+    return timeline.patient_timeline(c.patients, c.claims, c.procedures, folder)
