@@ -4,7 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.llm import decontaminate, language, main_text, near_duplicates, pieces, quality, repeats, top_matches, toxicity
+from carelake.llm import (
+    decontaminate,
+    language,
+    main_text,
+    near_duplicates,
+    near_vectors,
+    pieces,
+    quality,
+    repeats,
+    top_matches,
+    toxicity,
+)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -56,3 +67,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document repeats passages of documents with smaller ids."""
     found = repeats.without_repeats(table(spark, root, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of embeddings of one label that point almost the same way."""
+    return near_vectors.near_vectors(table(spark, root, "embeddings"))
