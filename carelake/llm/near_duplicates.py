@@ -55,8 +55,11 @@ def by_bucket(shingles: list[np.ndarray], owners: list[int], buckets: int) -> It
     """(bucket, shingles, owning sets) rows that send equal shingles to one bucket."""
     if not shingles:
         return
-    values = np.concatenate(shingles)
     owner = np.repeat(np.array(owners, np.int64), [len(s) for s in shingles])
+    yield from owned_by_bucket(np.concatenate(shingles), owner, buckets)
+
+
+def owned_by_bucket(values: np.ndarray, owner: np.ndarray, buckets: int) -> Iterator[tuple[int, bytes, bytes]]:
     for b, (own, owning) in bytesets.by_bucket(values, owner, buckets=buckets):
         yield b, own.tobytes(), owning.tobytes()
 
@@ -164,34 +167,56 @@ def candidate_links(sets: DataFrame, percent: int, buckets: int) -> DataFrame:
     ``n - least_overlap(n) + 1``. Here the order is by the number of sets with the shingle. So
     what no other set has comes first and need not be looked up, and a set with fewer shared
     shingles than any similar set would have drops out.
+
+    Shingles first meet in the bucket of their own hash, where they are counted, and then in that
+    of their set. Every exchange packs all that goes from one task to one bucket in one row.
     """
+    names = ["bucket", "sets", "sizes", "times", "shingles"]
+
+    def to_sets(sets: np.ndarray, *columns: tuple[str, np.ndarray]) -> pa.RecordBatch:
+        """One row per bucket of sets, with the named columns of its sets."""
+        rows = [
+            {"bucket": b, "sets": own.tobytes()} | {n: c.tobytes() for (n, _), c in zip(columns, others, strict=True)}
+            for b, (own, *others) in bytesets.by_bucket(sets.view(np.uint64), *[c for _, c in columns], buckets=buckets)
+        ]
+        fields = [("bucket", pa.int32()), *[(n, pa.binary()) for n in names[1:]]]
+        return pa.RecordBatch.from_pylist(rows, pa.schema(fields))
 
     def spread(batches):
         for batch in batches:
             low = [np.frombuffer(s, np.uint64) for s in batch.column("shingles").to_pylist()]
             yield bucket_rows(by_bucket(low, batch.column("set_id").to_pylist(), buckets))
 
+    def size(batches):
+        for batch in batches:
+            sets, sizes = (batch.column(c).to_numpy() for c in ("set_id", "n"))
+            yield to_sets(sets, ("sizes", sizes))
+
     def count(batches):
         values, owners = gathered(batches)
-        starts = bytesets.run_starts(values)
-        times = bytesets.run_lengths(starts, len(values))
+        times = bytesets.run_lengths(bytesets.run_starts(values), len(values))
         times = np.repeat(times, times)
-        found = np.stack([times.astype(np.uint64), values], axis=1)[times > 1]
-        owners = owners[times > 1]
-        order = np.argsort(owners, kind="stable")
-        found, owners = found[order], owners[order]
-        starts = bytesets.run_starts(owners)
-        parts = [p.tobytes() for p in np.split(found, starts[1:])] if len(starts) else []
-        yield pa.RecordBatch.from_arrays([pa.array(owners[starts]), pa.array(parts, pa.binary())], ["set_id", "shared"])
+        common = times > 1
+        yield to_sets(owners[common], ("times", times[common]), ("shingles", values[common]))
 
     def rarest(batches):
+        parts = {n: [np.zeros(0, np.uint64 if n == "shingles" else np.int64)] for n in ("all", *names[1:])}
         for batch in batches:
-            low = []
-            for size, parts in zip(batch.column("n").to_pylist(), batch.column("shared").to_pylist(), strict=True):
-                found = np.frombuffer(b"".join(parts), np.uint64).reshape(-1, 2)
-                keep = max(0, len(found) - least_overlap(size, percent) + 1)
-                low.append(found[np.lexsort((found[:, 1], found[:, 0]))[:keep], 1])
-            yield bucket_rows(by_bucket(low, batch.column("set_id").to_pylist(), buckets))
+            for row in batch.to_pylist():
+                known = {n: np.frombuffer(row[n], parts[n][0].dtype) for n in names[1:] if row[n] is not None}
+                if "sizes" in known:
+                    known["all"] = known.pop("sets")
+                for n, values in known.items():
+                    parts[n].append(values)
+        ids, sets, sizes, times, shingles = (np.concatenate(parts[n]) for n in ("all", *names[1:]))
+        order = np.lexsort((shingles, times, sets))
+        sets, shingles = sets[order], shingles[order]
+        starts = bytesets.run_starts(sets)
+        found = bytesets.run_lengths(starts, len(sets))
+        by_id = np.argsort(ids)
+        least = least_overlap(sizes[by_id][np.searchsorted(ids[by_id], sets[starts])], percent)
+        keep = np.arange(len(sets)) - np.repeat(starts, found) < np.repeat(found - least + 1, found)
+        yield bucket_rows(owned_by_bucket(shingles[keep], sets[keep], buckets))
 
     def star(batches):
         values, owners = gathered(batches)
@@ -201,10 +226,12 @@ def candidate_links(sets: DataFrame, percent: int, buckets: int) -> DataFrame:
             pairs = np.unique(np.stack([first, owners])[:, first != owners], axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
-    exchange = lambda rows, spread: rows.mapInArrow(spread, BUCKET_SCHEMA).repartitionById(buckets, F.col("bucket"))
-    shared = exchange(sets.select("set_id", "shingles"), spread).mapInArrow(count, "set_id long, shared binary")
-    shared = shared.groupBy("set_id").agg(F.collect_list("shared").alias("shared"))
-    return exchange(shared.join(sets.select("set_id", "n"), "set_id"), rarest).mapInArrow(star, "a long, b long")
+    dealt = lambda rows: rows.repartitionById(buckets, F.col("bucket"))
+    of_sets = "bucket int, sets binary, sizes binary, times binary, shingles binary"
+    shared = dealt(sets.select("set_id", "shingles").mapInArrow(spread, BUCKET_SCHEMA)).mapInArrow(count, of_sets)
+    sized = sets.select("set_id", "n").mapInArrow(size, of_sets)
+    low = dealt(shared.unionByName(sized)).mapInArrow(rarest, BUCKET_SCHEMA)
+    return dealt(low).mapInArrow(star, "a long, b long")
 
 
 class Trie:

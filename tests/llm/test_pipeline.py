@@ -41,3 +41,27 @@ def test_documents_stay_if_no_language_is_known(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     found = corpus_pipeline.identify_language(spark, docs, "").collect()
     assert sorted((r["doc_id"], r["lang"]) for r in found) == [(1, None), (4, None)]
+
+
+def test_columns_of_any_name_and_long_texts(spark, tmp_path):
+    rng = random.Random(3)
+    text = lambda n: " ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 7))) for _ in range(n))
+    rows = [(i, text(60), "en", "s", 0, *[i] * 5) for i in range(5)]
+    rows += [(5, text(200_000), "en", "s", 0, *[5] * 5), (6, rows[2][1], "en", "s", 0, *[6] * 5)]
+    extra = "score long, lang_pred long, row_id long, kept long, `order` long"
+    schema = f"doc_id long, text string, lang string, source string, n_chars long, {extra}"
+    docs = spark.createDataFrame(rows, schema)
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+        stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{number}")
+        docs = spark.read.parquet(f"{tmp_path}/{number}")
+    found = docs.collect()
+    assert sorted(r["doc_id"] for r in found) == list(range(6))
+    assert all(r["row_id"] == r["score"] == r["lang_pred"] == r["kept"] == r["order"] == r["doc_id"] for r in found)
+
+
+def test_empty_table(spark, tmp_path):
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
