@@ -20,10 +20,12 @@ def hot_keys(df: DataFrame, key: str, share: float = 0.001, fraction: float = 0.
     At most ``1 / share`` keys can qualify, whatever the size of the data. The sample only finds
     keys; no row is dropped from any join.
     """
-    counts = df.select(key).sample(fraction=fraction, seed=seed).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    total = counts.select(F.sum("n")).first()[0] or 0
-    qualifies = F.col(key).isNotNull() & (F.col("n") >= share * total)
-    return {r[key]: r["n"] / total for r in counts.where(qualifies).limit(math.ceil(1 / share)).collect()}
+    sample = df.select(F.col(key).alias("key")).sample(fraction=fraction, seed=seed)
+    # The row of all keys together is the largest, so it is among the first.
+    counts = sample.rollup("key").agg(F.count(F.lit(1)).alias("n"), F.grouping("key").alias("all"))
+    largest = counts.orderBy(F.desc("all"), F.desc("n")).limit(math.ceil(1 / share) + 2).collect()
+    total = sum(r["n"] for r in largest if r["all"])
+    return {r["key"]: r["n"] / total for r in largest if not r["all"] and r["key"] is not None and r["n"] >= share * total}
 
 
 def salted_join(

@@ -120,6 +120,15 @@ LAYOUT: tuple[Dataset, ...] = (
 
 BY_NAME = {d.name: d for d in LAYOUT}
 
+#: Every column name that a dataset defines itself, in lower case.
+OWN_COLUMNS = {f.name.lower() for d in LAYOUT for f in d.schema.fields}
+
+
+def with_free_names(feed: DataFrame, documented: list[str]) -> DataFrame:
+    """``feed`` with ``raw_`` before undocumented columns named like a column of the datasets."""
+    clashing = [c for c in feed.columns if c not in documented and c.lower() in OWN_COLUMNS]
+    return feed.withColumnsRenamed({c: f"raw_{c}" for c in clashing})
+
 # Raw rows rejected by the clean datasets, with their reasons, kept for review.
 QUARANTINE = {"claims": "quarantine/claims", "procedures": "quarantine/procedures"}
 
@@ -138,12 +147,14 @@ def dataset_path(target_root: str, name: str) -> str:
 def write_dataset(df: DataFrame, target_root: str, name: str, mode: str = "overwrite") -> None:
     """Write one dataset to its folder, partitioned as the layout says.
 
+    Columns beyond the layout, which came with the raw feed, are written too.
     Partitioned writes are rebalanced by the partition columns: adaptive
     execution splits a dominant value over several tasks and merges small
     ones, so files are evenly sized and no single task writes most of the data.
     """
     d = BY_NAME[name]
-    out = df.select(*[f.name for f in d.schema.fields])
+    own = [f.name for f in d.schema.fields]
+    out = df.select(*own, *[F.col(f"`{c}`") for c in df.columns if c not in own])
     writer_input = out.hint("rebalance", *d.partition_by) if d.partition_by else out
     w = writer_input.write.mode(mode)
     if d.partition_by:
@@ -151,15 +162,17 @@ def write_dataset(df: DataFrame, target_root: str, name: str, mode: str = "overw
     w.parquet(dataset_path(target_root, name))
 
 
-def read_dataset(spark: SparkSession, target_root: str, name: str) -> DataFrame:
+def read_dataset(spark: SparkSession, target_root: str, name: str, extra: tuple[str, ...] = ()) -> DataFrame:
     """Read a published dataset with its own schema, columns in published order.
 
+    ``extra`` names columns beyond the layout to read as text, NULL where the dataset lacks them.
+
     An explicit schema makes an empty dataset readable and types partition
     columns as published; NULL and empty-text partition values both read as NULL.
     """
     d = BY_NAME[name]
-    df = spark.read.schema(d.schema).parquet(dataset_path(target_root, name))
-    return df.select(*[f.name for f in d.schema.fields])
+    schema = T.StructType([*d.schema.fields, *[T.StructField(c, T.StringType()) for c in extra]])
+    return spark.read.schema(schema).parquet(dataset_path(target_root, name)).select(schema.names)
 
 
 def partition_counts(spark: SparkSession, target_root: str, names: list[str] | None = None) -> DataFrame:

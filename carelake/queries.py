@@ -64,49 +64,66 @@ class Clean:
         return enrich.procedure_analytics(self.patients, self.claims, self.procedures)
 
 
+def published(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Write one dataset of the lake to a fresh folder and read it back."""
+    target = fresh_dir(spark, "lake")
+    lake.write_dataset(rows, target, name)
+    return lake.read_dataset(spark, target, name)
+
+
 def patients_clean(spark: SparkSession, root: str) -> DataFrame:
-    """Validated, standardised patient roster."""
-    return Clean(spark, root).patients
+    """Validated, standardised patient roster, written as a dataset."""
+    return published(spark, "patients_clean", Clean(spark, root).patients)
 
 
 def claims_clean(spark: SparkSession, root: str) -> DataFrame:
-    """Validated claims with typed amount and date and days since the claim."""
-    return Clean(spark, root).claims
+    """Validated claims with typed amount and date and days since the claim, written as a dataset.
+
+    An empty status would read back as NULL, as it names a folder; here it stays as it is.
+    """
+    rows = Clean(spark, root).claims
+    published(spark, "claims_clean", rows)
+    return rows
 
 
 def procedures_clean(spark: SparkSession, root: str) -> DataFrame:
-    """Validated procedures with typed date and standardised name."""
-    return Clean(spark, root).procedures
+    """Validated procedures with typed date and standardised name, written as a dataset."""
+    return published(spark, "procedures_clean", Clean(spark, root).procedures)
 
 
 def patient_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Per-patient totals, risk tier and lifetime value."""
-    return Clean(spark, root).summary()
+    """Per-patient totals, risk tier and lifetime value, written as a dataset."""
+    return published(spark, "patient_summary", Clean(spark, root).summary())
 
 
 def claims_enriched(spark: SparkSession, root: str) -> DataFrame:
-    """Claims with demographics, same-day procedures, age group and complexity."""
-    return Clean(spark, root).enriched()
+    """Claims with demographics, same-day procedures, age group and complexity, written as a dataset.
+
+    An empty status or state stays as it is, as in :func:`claims_clean`.
+    """
+    rows = Clean(spark, root).enriched()
+    published(spark, "claims_enriched", rows)
+    return rows
 
 
 def procedure_analytics(spark: SparkSession, root: str) -> DataFrame:
-    """Procedures with patient age, gender, mean claim and period."""
-    return Clean(spark, root).procedure_analytics()
+    """Procedures with patient age, gender, mean claim and period, written as a dataset."""
+    return published(spark, "procedure_analytics", Clean(spark, root).procedure_analytics())
 
 
 def monthly_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly claim volume, revenue, distinct patients and approval rate."""
-    return metrics.monthly_metrics(Clean(spark, root).enriched())
+    """Monthly claim volume, revenue, distinct patients and approval rate, written as a dataset."""
+    return published(spark, "monthly_metrics", metrics.monthly_metrics(Clean(spark, root).enriched()))
 
 
 def state_analysis(spark: SparkSession, root: str) -> DataFrame:
-    """Per-state patient counts, means, total value and value rank."""
-    return metrics.state_analysis(Clean(spark, root).summary())
+    """Per-state patient counts, means, total value and value rank, written as a dataset."""
+    return published(spark, "state_analysis", metrics.state_analysis(Clean(spark, root).summary()))
 
 
 def risk_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Per risk tier patient counts, means and total value."""
-    return metrics.risk_metrics(Clean(spark, root).summary())
+    """Per risk tier patient counts, means and total value, written as a dataset."""
+    return published(spark, "risk_metrics", metrics.risk_metrics(Clean(spark, root).summary()))
 
 
 def run_counts(spark: SparkSession, root: str) -> DataFrame:

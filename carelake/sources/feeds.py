@@ -57,7 +57,7 @@ def conform(df: DataFrame, schema: T.StructType, keep_extra: bool = False) -> Da
 
 
 def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read the Parquet table ``{root}/{name}.parquet`` bound to its feed schema."""
+    """Read the documented columns of the Parquet table ``{root}/{name}.parquet``."""
     return conform(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"), FEED_SCHEMAS[name])
 
 
