@@ -14,8 +14,24 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.operators import analytics, approx, enrich, graph, history, metrics, models, patterns, quality, timeline
+from carelake.operators import (
+    analytics,
+    approx,
+    completion,
+    cost_model,
+    enrich,
+    golden,
+    graph,
+    history,
+    metrics,
+    models,
+    patterns,
+    quality,
+    repair,
+    timeline,
+)
 from carelake.plans import batch_job, catalog, lake
+from carelake.plans.incremental import latest_claim_versions
 from carelake.rules import REPORT_DATE
 from carelake.session import fresh_dir
 from carelake.sources import read_feed
@@ -385,3 +401,29 @@ def patient_timeline(spark: SparkSession, root: str) -> DataFrame:
     c = Clean(spark, root)
     folder = fresh_dir(spark, "timeline")
     return timeline.patient_timeline(c.patients, c.claims, c.procedures, folder)
+
+
+def feed_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Repair amounts, dates and missing codes in both feeds, and list what was repaired."""
+    folder = fresh_dir(spark, "repaired")
+    return repair.repair_feeds(read_feed(spark, root, "claims"), read_feed(spark, root, "procedures"), folder)
+
+
+def claims_completion(spark: SparkSession, root: str) -> DataFrame:
+    """Per care month 2020 to 2024, the claim value still to arrive at the start of 2025."""
+    return completion.claims_completion(Clean(spark, root).claims, date(2020, 1, 1), date(2025, 1, 1))
+
+
+def golden_patients(spark: SparkSession, root: str) -> DataFrame:
+    """One record per person with its claims and procedures, each counted once."""
+    c = Clean(spark, root)
+    claims = quality.claims_clean(latest_claim_versions(c.claims_raw).drop("versions"), c.as_of)
+    procedures = quality.procedures_clean(c.procedures_raw.distinct())
+    clusters = graph.patient_identity_clusters(c.patients)
+    return golden.golden_patients(c.patients, clusters, claims, procedures, fresh_dir(spark, "golden"))
+
+
+def patient_cost_model(spark: SparkSession, root: str) -> DataFrame:
+    """Each patient's chance, as known at the start of 2024, to leave the LOW tier through that year's claims."""
+    c = Clean(spark, root)
+    return cost_model.patient_cost_model(c.patients, c.claims, c.procedures, 2024, fresh_dir(spark, "cost-model"))
