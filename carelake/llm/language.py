@@ -22,9 +22,8 @@ from carelake.llm.bytesets import slices
 from carelake.llm.labelled import remainder
 
 UNDETERMINED = "und"
-#: Training documents of each language, and the most frequent words kept of each.
+#: Training documents of each language.
 TRAINING_DOCUMENTS = 3000
-VOCABULARY = 40_000
 LONGEST_GRAM = 5
 #: Scores of unseen words that a task remembers before it starts anew.
 REMEMBERED = 1 << 16
@@ -32,6 +31,16 @@ REMEMBERED = 1 << 16
 WORD = re.compile(r"[^\W\d_]+")
 
 
+def words_of(text: str) -> Counter:
+    """How often each run of letters occurs. The pattern also finds numerals such as a half, which are no letters."""
+    counts = Counter(WORD.findall(text.lower()))
+    for word in [w for w in counts if not w.isalpha()]:
+        times = counts.pop(word)
+        for part in "".join(c if c.isalpha() else " " for c in word).split():
+            counts[part] += times
+    return counts
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Log frequencies per language of words and, by length, of character n-grams."""
@@ -102,7 +111,7 @@ class Scorer:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability; undetermined without letters."""
-        counts = Counter(WORD.findall((text or "").lower()))
+        counts = words_of(text or "")
         if not counts or not self.model.languages:
             return UNDETERMINED, 0.0
         total = np.zeros(len(self.model.languages))
@@ -122,8 +131,8 @@ class Scorer:
 def word_counts(labelled: DataFrame) -> pd.DataFrame:
     """(lang, word, times) of a bounded sample of (text, lang) rows.
 
-    Every language gives about ``TRAINING_DOCUMENTS`` texts, chosen by a hash of the text, and
-    keeps its ``VOCABULARY`` most frequent words.
+    Every language gives about ``TRAINING_DOCUMENTS`` texts, chosen by a hash of the text, with all
+    their words.
     """
     totals = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not totals:
@@ -131,15 +140,8 @@ def word_counts(labelled: DataFrame) -> pd.DataFrame:
     share = F.create_map(*[F.lit(x) for k, n in totals.items() for x in (k, min(1.0, TRAINING_DOCUMENTS / n))])
     chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30))
     words = chosen.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
-    counts = words.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("times")).persist()
-    kept = [
-        counts.where(F.col("lang") == lang).orderBy(F.desc("times"), "word").limit(VOCABULARY)
-        for lang in sorted(totals)
-    ]
-    try:
-        return pd.concat([k.toPandas() for k in kept], ignore_index=True)
-    finally:
-        counts.unpersist()
+    counts = words.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("times"))
+    return counts.toPandas().sort_values(["lang", "times", "word"], ascending=[True, False, True], ignore_index=True)
 
 
 def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:

@@ -117,9 +117,12 @@ def top_matches(embeddings: DataFrame, queries: DataFrame, k: int = 5, scale: in
     Returns query_id, rank (from 1), vec_id, score; ties go to the smaller vec_id, and fewer rows
     come back if there are fewer candidates. Both tables have vec_id and embedding; a query is not
     its own match. Queries run in blocks of bounded size, each against all rows. Vectors match
-    only those of their own length. Unusable vectors take no part (see ``whole_vectors``).
+    only those of their own length. Unusable vectors take no part (see ``whole_vectors``). A query
+    that comes several times is answered once, for the smallest vector of its vec_id; a repeated
+    candidate is a match for each of its rows. Other columns are ignored.
     """
-    candidates, wanted = whole_vectors(embeddings, scale), whole_vectors(queries, scale)
+    candidates = whole_vectors(embeddings, scale)
+    wanted = whole_vectors(queries, scale).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     wanted = wanted.withColumn("width", F.size("vector"))
     result = candidates.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     for width, count in wanted.groupBy("width").count().orderBy("width").collect():

@@ -24,6 +24,8 @@ TRAINING_DOCUMENTS = 6000
 SLOTS = 1 << 19
 FACTORS = 4
 STEMS = (3, 4, 5)
+#: Terms in fewer examples keep the weight zero: too little is seen of them, alone or in pairs.
+LEAST_EXAMPLES = 20
 
 
 def term_slots(column: pa.Array) -> Iterator[np.ndarray]:
@@ -68,22 +70,11 @@ class ToxicityModel:
         return out
 
 
-def telling(slots: list[np.ndarray], labels: np.ndarray, least: float = 4.0) -> np.ndarray:
-    """Which slots' shares of toxic and other examples differ by ``least`` standard errors."""
-    sizes = np.array([max(1.0, (labels == c).sum()) for c in (0, 1)])
-    found = [
-        np.bincount(np.concatenate([s for s, y in zip(slots, labels, strict=True) if y == c]), minlength=SLOTS)
-        for c in (0, 1)
-    ]
-    share = (found[0] + found[1] + 1) / (sizes.sum() + 2)
-    error = np.sqrt(share * (1 - share) * (1 / sizes).sum())
-    return np.abs(found[1] / sizes[1] - found[0] / sizes[0]) >= least * error
-
-
 def fit_toxicity(examples: pd.DataFrame, rounds: int = 10, batch: int = 256, seed: int = 7) -> ToxicityModel:
     """A model from (text, label) rows, label 1 for toxic text, by Adam on shuffled batches.
 
-    Terms that are as common in either class, as far as the examples tell, keep the weight zero.
+    All terms of ``LEAST_EXAMPLES`` examples take part, since one that tells nothing alone may do so
+    beside another. Regularisation shrinks those that never tell anything.
     """
     labels = examples["label"].to_numpy(float)
     slots = list(term_slots(pa.array(examples["text"], pa.string())))
@@ -92,7 +83,7 @@ def fit_toxicity(examples: pd.DataFrame, rounds: int = 10, batch: int = 256, see
     if not len(labels) or labels.min() == labels.max():
         share = (labels.sum() + 0.5) / (len(labels) + 1)
         return ToxicityModel(float(np.log(share / (1 - share))), model.weights, model.vectors)
-    often = telling(slots, labels)
+    often = np.bincount(np.concatenate(slots), minlength=SLOTS) >= LEAST_EXAMPLES
     used = np.flatnonzero(often)
     place = np.full(SLOTS, -1)
     place[used] = np.arange(len(used))

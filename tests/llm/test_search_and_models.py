@@ -135,3 +135,36 @@ def test_classifiers_without_rows_or_labels(spark):
         assert job(docs, labels.limit(0)).where("score between 0 and 1").count() == 9
         assert job(docs.limit(0), labels).count() == 0
     assert language.document_languages(docs.limit(0)).count() == 0
+
+
+def test_toxicity_learns_pairs_of_terms(spark):
+    """Whether a made-up text is toxic depends on two words together; each alone is as common in either class."""
+    rng = random.Random(9)
+    docs, labels = [], []
+    for i in range(2400):
+        kinds = rng.random() < 0.5, rng.random() < 0.5
+        words = rng.choices([a + b for a in "bcdfgh" for b in "aeiou"], k=12)
+        words += ["zebra" if kinds[0] else "quokka", "violin" if kinds[1] else "trumpet"]
+        rng.shuffle(words)
+        docs.append((i, " ".join(words)))
+        labels.append((i, int(kinds[0] == kinds[1])))
+    found = toxicity.document_toxicity(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int")
+    )
+    held = [(r["score"], labels[r["doc_id"]][1]) for r in found.where("held_out").collect()]
+    good, bad = ([s for s, y in held if y == c] for c in (0, 1))
+    assert np.mean([a < b for a in good for b in bad]) > 0.9
+
+
+def test_numerals_are_no_letters(spark):
+    rows = [(i, "the cat and a dog" if i % 2 else "der hund und die katze", "en" if i % 2 else "de") for i in range(40)]
+    rows += [(50, "\u00bd \u2461", None), (51, "\u00bdthe \u2461cat", None)]
+    found = {r["doc_id"]: r["lang_pred"] for r in language.document_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert found[50] == "und" and found[51] == "en"
+
+
+def test_a_repeated_query_still_gets_different_matches(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(1, 9)]
+    table = spark.createDataFrame(rows + [(50, [1.0, 0.0])] * 2, "vec_id long, embedding array<double>")
+    found = top_matches.nearest_of_every_fiftieth(table).orderBy("rank").collect()
+    assert [r["vec_id"] for r in found] == [8, 7, 6, 5, 4]
