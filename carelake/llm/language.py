@@ -6,27 +6,28 @@ character n-grams that the training words contain, from five characters down to
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from xxhash import xxh64_intdigest
 
 from carelake.llm.bytesets import slices
 from carelake.llm.labelled import remainder
+from carelake.session import fresh_dir
 
 UNDETERMINED = "und"
 #: Training documents of each language.
 TRAINING_DOCUMENTS = 3000
 LONGEST_GRAM = 5
-#: Scores of unseen words that a task remembers before it starts anew.
-REMEMBERED = 1 << 16
+#: Words whose scores a task remembers before it starts anew.
+REMEMBERED = 1 << 17
 
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -41,73 +42,83 @@ def words_of(text: str) -> Counter:
     return counts
 
 
+@dataclass(frozen=True)
+class Scores:
+    """Log frequencies per language, by the sorted hashes of their keys."""
+
+    keys: np.ndarray
+    values: np.ndarray
+
+    def find(self, keys: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the keys are known, and the scores of those."""
+        hashes = hashed(keys)
+        at = np.searchsorted(self.keys, hashes)
+        at[at == len(self.keys)] = 0
+        known = self.keys[at] == hashes if len(self.keys) else np.zeros(len(keys), bool)
+        return known, self.values[at[known]]
+
+
+def hashed(keys: list[str]) -> np.ndarray:
+    return np.array([xxh64_intdigest(k) for k in keys], np.uint64)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log frequencies per language of words and, by length, of character n-grams."""
+    """Scores of words and of character n-grams."""
 
     languages: list[str]
-    words: dict[str, int]
-    word_scores: np.ndarray
-    grams: dict[str, int]
-    gram_scores: np.ndarray
+    words: Scores
+    grams: Scores
 
     def unseen(self, word: str) -> np.ndarray:
         """Mean log frequency of a word's n-grams, at the longest length of which one is known."""
         padded = f" {word} "
         for length in range(min(LONGEST_GRAM, len(padded)), 0, -1):
-            found = [self.grams.get(padded[i : i + length]) for i in range(len(padded) - length + 1)]
-            found = [g for g in found if g is not None]
-            if found:
-                return self.gram_scores[found].mean(axis=0)
+            known, scores = self.grams.find([padded[i : i + length] for i in range(len(padded) - length + 1)])
+            if known.any():
+                return scores.mean(axis=0)
         return np.zeros(len(self.languages))
 
 
-def fit_languages(counts: pd.DataFrame) -> LanguageModel:
-    """A model from (lang, word, times) rows."""
-    languages = sorted(counts["lang"].unique())
-    column = {lang: i for i, lang in enumerate(languages)}
+def fit_languages(words: pa.Table, grams: pa.Table) -> LanguageModel:
+    """A model from (lang, key, times) tables of words and of character n-grams."""
+    languages = sorted(words.column("lang").unique().to_pylist())
+    column = pa.array(languages, pa.string())
 
-    def scores(rows: Counter) -> tuple[dict[str, int], np.ndarray]:
-        keys = {k: i for i, k in enumerate(dict.fromkeys(k for k, _ in rows))}
-        table = np.full((len(keys), len(languages)), 0.05)
-        for (key, lang), times in rows.items():
-            table[keys[key], lang] += times
-        return keys, table
+    def counted(rows: pa.Table, by_length: bool) -> Scores:
+        keys = rows.column("key").combine_chunks().dictionary_encode()
+        table = np.full((len(keys.dictionary), len(languages)), 0.05)
+        table[keys.indices.to_numpy(), pc.index_in(rows.column("lang"), column).to_numpy()] += rows.column("times").to_numpy()
+        lengths = pc.utf8_length(keys.dictionary).to_numpy() if by_length else np.zeros(len(table), int)
+        for length in np.unique(lengths):
+            same = lengths == length
+            table[same] = np.log(table[same] / table[same].sum(axis=0))
+        hashes = hashed(keys.dictionary.to_pylist())
+        order = np.argsort(hashes)
+        return Scores(hashes[order], table[order].astype(np.float32))
 
-    words, grams = Counter(), Counter()
-    for lang, word, times in counts[["lang", "word", "times"]].itertuples(index=False):
-        words[word, column[lang]] += times
-        padded = f" {word} "
-        for length in range(1, LONGEST_GRAM + 1):
-            for i in range(len(padded) - length + 1):
-                grams[padded[i : i + length], column[lang]] += math.sqrt(times)
-    word_keys, word_table = scores(words)
-    gram_keys, gram_table = scores(grams)
-    word_table = np.log(word_table / word_table.sum(axis=0)) if len(word_table) else word_table
-    lengths = np.array([len(k) for k in gram_keys], int)
-    for length in set(lengths.tolist()):
-        rows = lengths == length
-        gram_table[rows] = np.log(gram_table[rows] / gram_table[rows].sum(axis=0))
-    return LanguageModel(languages, word_keys, word_table, gram_keys, gram_table)
+    return LanguageModel(languages, counted(words, False), counted(grams, True))
 
 
 class Scorer:
-    """Applies a model to texts, remembering the scores of unseen words."""
+    """Applies a model to texts, remembering the scores of words."""
 
     def __init__(self, model: LanguageModel):
         self.model = model
         self.forget()
 
     def forget(self):
-        known = len(self.model.words)
-        self.rows = dict(self.model.words)
-        self.table = np.empty((known + REMEMBERED, len(self.model.languages)))
-        self.table[:known] = self.model.word_scores
-
-    def row(self, word: str) -> int:
-        row = self.rows[word] = len(self.rows)
-        self.table[row] = self.model.unseen(word)
-        return row
+        self.rows: dict[str, int] = {}
+        self.table = np.empty((REMEMBERED, len(self.model.languages)))
+
+    def remember(self, words: list[str]) -> None:
+        """Work out the scores of words that are not remembered."""
+        first = len(self.rows)
+        known, scores = self.model.words.find(words)
+        self.table[first + np.flatnonzero(known)] = scores
+        for i in np.flatnonzero(~known).tolist():
+            self.table[first + i] = self.model.unseen(words[i])
+        self.rows.update(zip(words, range(first, first + len(words)), strict=True))
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability; undetermined without letters."""
@@ -118,30 +129,41 @@ class Scorer:
         items = list(counts.items())
         for low in range(0, len(items), REMEMBERED // 2):
             part = items[low : low + REMEMBERED // 2]
-            if len(self.rows) + len(part) > len(self.table):
+            new = [w for w, _ in part if w not in self.rows]
+            if len(self.rows) + len(new) > REMEMBERED:
                 self.forget()
-            get = self.rows.get
-            rows = [r if (r := get(w)) is not None else self.row(w) for w, _ in part]
+                new = [w for w, _ in part]
+            if new:
+                self.remember(new)
+            rows = [self.rows[w] for w, _ in part]
             total += np.array([n for _, n in part], float) @ self.table[rows]
         odds = np.exp(total - total.max())
         best = int(odds.argmax())
         return self.model.languages[best], float(odds[best] / odds.sum())
 
 
-def word_counts(labelled: DataFrame) -> pd.DataFrame:
-    """(lang, word, times) of a bounded sample of (text, lang) rows.
+def word_counts(labelled: DataFrame) -> DataFrame:
+    """Stored (lang, key, times) of all words in a bounded sample of (text, lang) rows.
 
-    Every language gives about ``TRAINING_DOCUMENTS`` texts, chosen by a hash of the text, with all
-    their words.
+    Every language gives about ``TRAINING_DOCUMENTS`` texts, chosen by a hash of the text.
     """
     totals = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
-    if not totals:
-        return pd.DataFrame({"lang": [], "word": [], "times": []})
-    share = F.create_map(*[F.lit(x) for k, n in totals.items() for x in (k, min(1.0, TRAINING_DOCUMENTS / n))])
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30))
-    words = chosen.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
-    counts = words.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("times"))
-    return counts.toPandas().sort_values(["lang", "times", "word"], ascending=[True, False, True], ignore_index=True)
+    shares = [F.lit(x) for k, n in totals.items() for x in (k, min(1.0, TRAINING_DOCUMENTS / n))]
+    share = F.create_map(*shares)[F.col("lang")] if shares else F.lit(0.0)
+    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30))
+    words = chosen.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("key"))
+    folder = fresh_dir(labelled.sparkSession, "words")
+    words.groupBy("lang", "key").agg(F.count(F.lit(1)).cast("double").alias("times")).write.parquet(folder)
+    return labelled.sparkSession.read.parquet(folder)
+
+
+def gram_counts(words: DataFrame) -> DataFrame:
+    """(lang, key, times) of the character n-grams in words; a frequent word counts by its square root."""
+    padded = words.select("lang", "times", F.concat(F.lit(" "), "key", F.lit(" ")).alias("word"))
+    sized = padded.select("*", F.explode(F.sequence(F.lit(1), F.least(F.length("word"), F.lit(LONGEST_GRAM)))).alias("n"))
+    starts = F.sequence(F.lit(1), F.length("word") - F.col("n") + 1)
+    grams = sized.select("lang", "times", F.explode(F.transform(starts, lambda i: F.substr("word", i, F.col("n")))).alias("key"))
+    return grams.groupBy("lang", "key").agg(F.sum(F.sqrt("times")).alias("times"))
 
 
 def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -178,7 +200,8 @@ def with_languages(documents: DataFrame, model: LanguageModel, columns: list[str
 def learned_languages(documents: DataFrame) -> LanguageModel:
     """A model from the ``lang`` column of all documents but those held out."""
     learn = (remainder("doc_id", 3) != 1) & F.col("lang").isNotNull() & F.col("text").isNotNull()
-    return fit_languages(word_counts(documents.where(learn).select("text", "lang")))
+    words = word_counts(documents.where(learn).select("text", "lang"))
+    return fit_languages(words.toArrow(), gram_counts(words).toArrow())
 
 
 def document_languages(documents: DataFrame) -> DataFrame:
