@@ -15,10 +15,22 @@ from pyspark.sql import functions as F
 from carelake.llm import decontaminate, language, near_duplicates, pieces, repeats
 from carelake.session import fresh_dir
 
+#: Documents that go to a Python worker at once. Spark's default suits short rows; this many texts
+#: of ordinary length are a few megabytes.
+DOCUMENTS_PER_BATCH = 2000
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 #: Marks the column that tells rows apart, in its metadata.
 MARK = {"row_number_of_pipeline": True}
 
 
+def in_small_batches(spark: SparkSession) -> None:
+    """Let the session hand documents to Python in small batches, unless it has smaller ones already."""
+    now = int(spark.conf.get(BATCH_SETTING))
+    if not 0 < now <= DOCUMENTS_PER_BATCH:
+        spark.conf.set(BATCH_SETTING, DOCUMENTS_PER_BATCH)
+
+
 def free_name(name: str, docs: DataFrame) -> str:
     """The name, with underscores in front as long as ``docs`` has such a column."""
     taken = {c.lower() for c in docs.columns}
@@ -39,6 +51,7 @@ def numbered(docs: DataFrame) -> DataFrame:
 
 def with_row_ids(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The documents as they are if they are numbered, else a stored copy that is."""
+    in_small_batches(spark)
     if row_column(docs):
         return docs
     folder = fresh_dir(spark, "rows")
@@ -74,6 +87,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
     If no document tells its language, none can be learned, and ``lang`` stays as it is.
     """
+    in_small_batches(spark)
     rows = numbered(docs.where(F.col("text").rlike(r"\p{L}")))
     names = {c: c if c == "text" else f"column{i}" for i, c in enumerate(rows.columns)}
     plain = rows.select([F.col(f"`{c}`").alias(n) for c, n in names.items()])
@@ -115,6 +129,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every document."""
+    in_small_batches(spark)
     return pieces.encoded_documents(docs, pieces.Pieces.load())
 
 
