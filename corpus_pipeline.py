@@ -71,15 +71,19 @@ def by_order(docs: DataFrame) -> tuple[DataFrame, str]:
     later = ids.join(several.where("first < last"), "id").where("row > first").select("row")
     later = later.unionByName(ids.where("id is null").select("row"))
     if later.limit(1).count() == 0:
-        return docs.withColumn(order, F.col("doc_id").cast("long")), order
+        wide = dict(docs.dtypes)["doc_id"] == "bigint"
+        return (docs, "doc_id") if wide else (docs.withColumn(order, F.col("doc_id").cast("long")), order)
     start = (ids.agg(F.max("id")).first()[0] or 0) + 1
     moved = later.select(F.col("row").alias(row), (F.col("row") + start).alias(order))
     return docs.join(moved, row, "left").withColumn(order, F.coalesce(order, F.col("doc_id").cast("long"))), order
 
 
 def as_ids(docs: DataFrame, column: str) -> DataFrame:
-    """(doc_id, text) with another column in place of doc_id, so that every row is judged by itself."""
-    return docs.select(F.col(column).alias("doc_id"), "text")
+    """(doc_id, text) with the given column as doc_id, so that every row is judged by itself.
+
+    Spark shuffles texts once for several joins only if their id is not renamed without need.
+    """
+    return docs.select("doc_id" if column == "doc_id" else F.col(column).alias("doc_id"), "text")
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
