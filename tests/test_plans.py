@@ -21,6 +21,13 @@ LAZY_JOBS = [
     q.claim_arrival_lag, q.state_value_review,
 ]
 
+
+@pytest.fixture(autouse=True)
+def rows_before_writing(monkeypatch):
+    """Jobs that write a dataset give the plan of what they write, not that of reading it back."""
+    monkeypatch.setattr(q, "published", lambda spark, name, rows: rows)
+
+
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF"]
 
 
