@@ -15,6 +15,7 @@ from __future__ import annotations
 import html
 import random
 import re
+from collections import defaultdict
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -24,8 +25,17 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-ATTRIBUTE = re.compile(r"(class|id|role|data-part)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+#: One attribute. A quote only opens a quoted value right after the equals sign, and one that is
+#: never closed belongs to an unquoted value.
+ATTRIBUTE = r"([^\s/>=]++)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s>]++))?+)?+"
+#: Comments, declarations and tags. Nothing is read twice: each runs to its end or to that of the page.
+MARKUP = re.compile(
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/=]++|"
+    + re.sub(r"\((?!\?)", "(?:", ATTRIBUTE)
+    + r")*+)(?:>|\Z)",
+    re.S,
+)
+ATTRIBUTES = re.compile(ATTRIBUTE)
 EMPTY = set("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN = set("head script style template noscript svg iframe object select textarea title".split())
 RAW = {"script", "style", "textarea", "title"}
@@ -68,14 +78,21 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str | None]]]:
     """The elements of a page in order, and its text pieces as (element, text).
 
     A piece with text None is the edge of a block. Unclosed and misplaced tags are accepted, and
-    text of hidden elements is left out. A head without an end tag ends where the body begins.
+    text of hidden elements is left out. A head without an end tag ends where the body begins. A
+    tag that is never closed by ``>`` takes up the rest of the page, as in browsers.
     """
     nodes, pieces, stack, at, hidden = [Node("html", -1)], [], [0], 0, 0
+    # Where elements of each tag are open, as places in the stack.
+    places: defaultdict[str, list[int]] = defaultdict(list)
+
+    def nearest(tags: set[str]) -> int:
+        return max((places[t][-1] for t in tags if places[t]), default=0)
 
     def close(to: int):
         nonlocal hidden
         while len(stack) > to:
             node = stack.pop()
+            places[nodes[node].tag].pop()
             hidden -= nodes[node].tag in HIDDEN
             if nodes[node].tag in BLOCKS:
                 pieces.append((node, None))
@@ -93,34 +110,29 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str | None]]]:
         if not tag or tag == "html":
             continue
         if found[1]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if nodes[stack[i]].tag == tag), 0)
-            if depth:
-                close(depth)
+            if places[tag]:
+                close(places[tag][-1])
             continue
-        if tag == "body":
-            close(next((i for i in range(1, len(stack)) if nodes[stack[i]].tag == "head"), len(stack)))
+        if tag == "body" and places["head"]:
+            close(places["head"][0])
         elif nodes[stack[-1]].tag == "head" and tag not in IN_HEAD:
             close(len(stack) - 1)
-        stops = {"p"} if tag in BLOCKS else CLOSES.get(tag, set())
-        for i in range(len(stack) - 1, 0, -1):
-            open_tag = nodes[stack[i]].tag
-            if open_tag in stops | CLOSES.get(tag, set()):
-                close(i)
-                break
-            if open_tag in SCOPES:
-                break
+        ended = nearest(CLOSES.get(tag, set()) | ({"p"} if tag in BLOCKS else set()))
+        if ended > nearest(SCOPES):
+            close(ended)
         node = Node(tag, stack[-1])
-        for name, *values in ATTRIBUTE.findall(found[3]):
+        for name, *values in ATTRIBUTES.findall(found[3]):
             value = "".join(values).lower()
             if name.lower() == "data-part":
                 node.part = value
-            else:
+            elif name.lower() in ("class", "id", "role"):
                 node.words += re.findall("[a-z]+", value)
         nodes.append(node)
         if tag in BLOCKS or tag in SPACES:
             pieces.append((stack[-1], None if tag in BLOCKS else " "))
         if tag in EMPTY or found[3].endswith("/"):
             continue
+        places[tag].append(len(stack))
         stack.append(len(nodes) - 1)
         hidden += tag in HIDDEN
         if tag in RAW:

@@ -1,10 +1,13 @@
 """SentencePiece tokens by a Viterbi search over many words at once.
 
-A text is encoded as the sequence of pieces with the highest total score. No piece continues
-past a blank, so every blank-led word is solved on its own, and only once while a task
-remembers it. Words of equal length advance together: the hashes of all their substrings that
-end at one character are looked up in the sorted hashes of the pieces, and the best one of each
-word is noted for tracing back.
+The vocabulary's own ids come from merging neighbouring pieces, the best-scored merge first. A
+sequence of pieces is that result exactly if merging the joined text of any two neighbours gives
+the same two again. So the search goes from left to right: of the pieces that end at a character,
+one fits the last piece of the text before it, and is noted for tracing back.
+
+No piece continues past a blank, so every blank-led word is solved on its own, and only once
+while a task remembers it. Words of equal length advance together: the hashes of all their
+substrings that end at one character are looked up in the sorted hashes of the pieces.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ import os
 import re
 from collections import defaultdict
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +30,8 @@ BLANK = "▁"
 WORD = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 BASE = np.uint64(0x9E3779B97F4A7C15)
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
+#: The model type whose pieces come from merging pairs.
+MERGES = 2
 #: Words that a task remembers before it starts anew.
 REMEMBERED = 200_000
 #: Characters encoded between two results of a task.
@@ -45,15 +51,32 @@ def text_hash(text: str) -> int:
     return value
 
 
+def last_merge(text: str, scores: dict[str, float]) -> tuple[str, str] | None:
+    """The two pieces whose merge completes ``text``; None if merging its characters ends before."""
+    parts = list(text)
+    while len(parts) > 2:
+        joined = [scores.get(a + b, -np.inf) for a, b in pairwise(parts)]
+        i = joined.index(max(joined))
+        if joined[i] == -np.inf:
+            return None
+        parts[i : i + 2] = [parts[i] + parts[i + 1]]
+    return parts[0], parts[1]
+
+
 @dataclass(frozen=True)
 class Pieces:
-    """A vocabulary: piece hashes in order with their ids and scores, and all pieces' bytes."""
+    """A vocabulary: its pieces in the order of their hashes, and the bytes of all ids.
+
+    ``left`` and ``right`` are the places of the two pieces that a piece is merged from. ``made``
+    is the score of that merge, and infinite for single characters.
+    """
 
     hashes: np.ndarray
     ids: np.ndarray
-    scores: np.ndarray
-    longest: int
-    unknown_score: float
+    sizes: np.ndarray
+    made: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
     unknown: int
     byte_ids: tuple[int, ...]
     content: tuple[bytes, ...]
@@ -70,65 +93,103 @@ class Pieces:
             raise ValueError("only models that leave the text as it is are supported")
         if any(BLANK in p.piece.lstrip(BLANK) for p in proto.pieces):
             raise ValueError("only models whose pieces end before a blank are supported")
-        usual = [p.score for p in proto.pieces if p.type == NORMAL]
-        # A piece that the vocabulary's owner defined wins over any other way to write it.
-        score = lambda p: p.score if p.type == NORMAL else len(p.piece.encode()) * max(usual) - 0.1
-        known = sorted(
-            (text_hash(p.piece), i, score(p)) for i, p in enumerate(proto.pieces) if p.type in (NORMAL, USER_DEFINED)
-        )
-        hashes, ids, scores = zip(*known, strict=True)
+        scores = {p.piece: p.score for p in proto.pieces if p.type == NORMAL}
+        if proto.trainer_spec.model_type != MERGES or any(p.type == USER_DEFINED for p in proto.pieces):
+            raise ValueError("only models that merge pairs, without pieces defined by a user, are supported")
+        if not scores.keys() >= set("".join(scores)):
+            raise ValueError("only models that have every character of their pieces are supported")
+        halves = {p: last_merge(p, scores) if len(p) > 1 else (p, p) for p in scores}
+        ids = {p.piece: i for i, p in enumerate(proto.pieces)}
+        known = sorted((p for p, parts in halves.items() if parts), key=text_hash)
+        place = {p: i for i, p in enumerate(known)}
         as_bytes = {p.piece: i for i, p in enumerate(proto.pieces) if p.type == BYTE}
         content = {NORMAL: lambda p: p.piece.replace(BLANK, " ").encode(), BYTE: lambda p: bytes([int(p.piece[3:5], 16)])}
-        content[USER_DEFINED] = content[NORMAL]
         return cls(
-            np.array(hashes, np.uint64),
-            np.array(ids, np.int64),
-            np.array(scores, float),
-            max(len(p.piece) for p in proto.pieces),
-            min(usual) - 10,
+            np.array([text_hash(p) for p in known], np.uint64),
+            np.array([ids[p] for p in known], np.int64),
+            np.array([len(p) for p in known], np.int64),
+            np.array([scores[p] if len(p) > 1 else np.inf for p in known]),
+            np.array([place[halves[p][0]] for p in known], np.int64),
+            np.array([place[halves[p][1]] for p in known], np.int64),
             next(i for i, p in enumerate(proto.pieces) if p.type == UNKNOWN),
             tuple(as_bytes[f"<0x{b:02X}>"] for b in range(256)) if as_bytes else (),
             tuple(content.get(p.type, lambda p: b"")(p) for p in proto.pieces),
             rules.add_dummy_prefix,
         )
 
-    def best_paths(self, words: np.ndarray) -> np.ndarray:
-        """For equal-length words given as rows of code points, the ids of their best pieces.
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each hash among the pieces, and whether it is there at all."""
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return at, self.hashes[at] == hashes
+
+    def stay_apart(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """Whether merging the joined text of two pieces, given by place, gives these two again.
+
+        Their merges are undone from the last one back. If the parts that then meet could have
+        merged before either of them went on to grow, they would have. Of equal scores, the merge
+        further left comes first.
+        """
+        apart, at = np.ones(len(first), bool), np.arange(len(first))
+        power = powers(int(self.sizes.max()) + 1)
+        first_grows = second_grows = np.full(len(first), -np.inf)
+        while len(at):
+            joined, known = self.find(self.hashes[first] * power[self.sizes[second]] + self.hashes[second])
+            merge = np.where(known, self.made[joined], -np.inf)
+            merged = known & (merge > first_grows) & (merge >= second_grows)
+            apart[at[merged]] = False
+            one, two = self.made[first], self.made[second]
+            undo_first = one < two
+            first_grows, second_grows = np.where(undo_first, one, first_grows), np.where(undo_first, second_grows, two)
+            first, second = np.where(undo_first, self.right[first], first), np.where(undo_first, second, self.left[second])
+            more = ~merged & np.isfinite(np.minimum(one, two))
+            at, first, second = at[more], first[more], second[more]
+            first_grows, second_grows = first_grows[more], second_grows[more]
+        return apart
+
+    def best_paths(self, words: np.ndarray, tested: dict[int, bool]) -> np.ndarray:
+        """For equal-length words given as rows of code points, the ids of their pieces.
 
         Rows are filled with -1 in front. A character that no piece holds is ``-2 - code point``.
+        ``tested`` remembers which pairs of pieces stay apart.
         """
         count, length = words.shape
-        power = powers(self.longest + 1)
+        longest = int(self.sizes.max())
+        power = powers(longest + 1)
         sums = np.zeros((count, length + 1), np.uint64)
         for i in range(length):
             sums[:, i + 1] = sums[:, i] * BASE + words[:, i].astype(np.uint64) + np.uint64(1)
-        best = np.zeros((count, length + 1))
-        piece, origin = np.zeros((count, length + 1), np.int64), np.zeros((count, length + 1), np.int64)
+        # The last piece up to each character, by place; -1 at the start and for unknown characters.
+        last, origin = np.full((count, length + 1), -1), np.zeros((count, length + 1), np.int64)
         rows = np.arange(count)
         for end in range(1, length + 1):
-            low = max(0, end - self.longest)
-            found = sums[:, end, None] - sums[:, low:end] * power[end - low : 0 : -1]
-            at = np.minimum(np.searchsorted(self.hashes, found), len(self.hashes) - 1)
-            known = self.hashes[at] == found
-            score = np.where(known, self.scores[at], -np.inf)
-            score[:, -1] = np.where(known[:, -1], score[:, -1], self.unknown_score)
-            score += best[:, low:end]
-            start = score.argmax(axis=1)
-            best[:, end] = score[rows, start]
-            piece[:, end] = np.where(known[rows, start], self.ids[at[rows, start]], -2 - words[:, end - 1])
-            origin[:, end] = start + low
+            low = max(0, end - longest)
+            at, fits = self.find(sums[:, end, None] - sums[:, low:end] * power[end - low : 0 : -1])
+            row, start = np.nonzero(fits)
+            before, piece = last[row, start + low], at[row, start]
+            inner = before >= 0
+            pairs = (before[inner] << 32 | piece[inner]).tolist()
+            if fresh := list({p for p in pairs if p not in tested}):
+                both = np.array(fresh)
+                tested.update(zip(fresh, self.stay_apart(both >> 32, both & 0xFFFFFFFF).tolist(), strict=True))
+            fits[row[inner], start[inner]] = [tested[p] for p in pairs]
+            begin = fits.argmax(axis=1)
+            found = fits[rows, begin]
+            last[:, end] = np.where(found, at[rows, begin], -1)
+            origin[:, end] = np.where(found, begin + low, end - 1)
         path, column = np.full((count, length), -1), length
         place = np.full(count, length)
         while (active := place > 0).any():
             column -= 1
-            path[active, column] = piece[rows[active], place[active]]
-            place[active] = origin[rows[active], place[active]]
+            piece, end = last[rows[active], place[active]], place[active]
+            path[active, column] = np.where(piece >= 0, self.ids[piece], -2 - words[rows[active], end - 1])
+            place[active] = origin[rows[active], end]
         return path
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """Piece ids of each word, as the bytes of 32-bit numbers."""
         out = [b""] * len(words)
         by_length = defaultdict(list)
+        tested: dict[int, bool] = {}
         for i, word in enumerate(words):
             by_length[len(word)].append(i)
         for length, members in by_length.items():
@@ -137,7 +198,7 @@ class Pieces:
                 part = members[low : low + step]
                 text = "".join([words[i] for i in part])
                 codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).reshape(-1, length)
-                paths = self.best_paths(codes.astype(np.int64))
+                paths = self.best_paths(codes.astype(np.int64), tested)
                 used = paths != -1
                 ends = np.cumsum(used.sum(axis=1) * 4).tolist()
                 ids, start = paths[used].astype(np.int32).tobytes(), 0

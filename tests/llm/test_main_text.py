@@ -49,3 +49,23 @@ def test_decoding_takes_nothing_back_below_a_cut():
     nodes = [mt.Node("html", -1), mt.Node("article", 0), mt.Node("div", 1), mt.Node("p", 2), mt.Node("p", 1)]
     chosen = mt.decode(nodes, np.array([0.01, 0.99, 0.001, 0.6, 0.9]))
     assert chosen.tolist() == [False, True, False, False, True]
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<p title=it's>One don't stop.</p><p>Two.</p>",
+        "<p title='a > b' lang=\">\">One don't stop.</p><p>Two.",
+        '<p class="open>One don\'t stop.</p><p>Two.</p>',
+        "</b></p><p =x / id = 'a'>One don't stop.</i><p>Two.</p><b class=x",
+    ],
+)
+def test_quotes_and_broken_tags_take_no_text(page):
+    assert [t for _, t in mt.parse(page)[1] if t] == ["One don't stop.", "Two."]
+
+
+@pytest.mark.parametrize("part", ["<a ", '<a b="', "<!", "</b>", "<b><hr>", "<div></i>", "<head><body>"])
+def test_reading_time_grows_with_length(part):
+    """Made-up broken markup, which would take hours if every tag looked through the page or the open elements."""
+    nodes, _ = mt.parse("<div>" * 100_000 + part * 100_000)
+    assert len(nodes) > 100_000

@@ -1,11 +1,10 @@
-"""Encoding against the SentencePiece library's own search for the best path."""
+"""Encoding against the SentencePiece library with the same vocabulary file."""
 
 import os
 import random
 
 import pytest
 import sentencepiece
-from sentencepiece import sentencepiece_model_pb2
 
 from carelake.llm.pieces import MODEL, Encoder, Pieces, decoded_documents, encoded_documents
 
@@ -19,18 +18,14 @@ def pieces():
 
 @pytest.fixture(scope="module")
 def library():
-    """The library with the same pieces, told to find the best path instead of merging pairs."""
-    proto = sentencepiece_model_pb2.ModelProto()
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], MODEL), "rb") as f:
-        proto.ParseFromString(f.read())
-    proto.trainer_spec.model_type = 1
-    return sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
+    return sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
 
 
 def test_same_ids_as_the_library(pieces, library):
     rng = random.Random(4)
     letters = "abcdeeilnorstuüß éñ ,.A1"
-    texts = ODD + ["".join(rng.choices(letters, k=rng.randint(1, 120))) for _ in range(300)]
+    texts = ODD + ["".join(rng.choices(letters, k=rng.randint(1, 120))) for _ in range(2000)]
+    texts += [" " * k + "the" * (k % 2) for k in range(70)]
     encoder = Encoder(pieces)
     ids, starts = encoder.encode(texts)
     for text, low, high in zip(texts, starts[:-1], starts[1:], strict=True):
@@ -38,6 +33,13 @@ def test_same_ids_as_the_library(pieces, library):
         assert pieces.decode(ids[low:high].tolist()) == text
 
 
+def test_whole_documents_as_the_library(spark, pieces, library):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    found = {r["doc_id"]: r["token_ids"] for r in encoded_documents(documents, pieces).collect()}
+    assert found == {r["doc_id"]: library.encode(r["text"] or "") for r in documents.collect()}
+
+
 def test_documents_round_trip(spark, pieces):
     rows = [(i, t, "x") for i, t in enumerate(ODD)] + [(50, None, "x"), (None, "a", None), (1, " ", "x"), (60, "a▁b", "x")]
     rows.append((70, "long text " * 30_000, None))
