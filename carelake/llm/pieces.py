@@ -29,10 +29,12 @@ MODEL = "piece_bpe_32k.model"
 BLANK = "▁"
 WORD = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 BASE = np.uint64(0x9E3779B97F4A7C15)
+#: Shift that leaves the first 20 bits of a hash.
+BEGINNING = np.uint64(44)
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 #: The model type whose pieces come from merging pairs.
 MERGES = 2
-#: Words that a task remembers before it starts anew.
+#: Words, and pairs of pieces, that a task remembers before it starts anew.
 REMEMBERED = 200_000
 #: Characters encoded between two results of a task.
 CHARACTERS_AT_ONCE = 1 << 19
@@ -68,10 +70,12 @@ class Pieces:
     """A vocabulary: its pieces in the order of their hashes, and the bytes of all ids.
 
     ``left`` and ``right`` are the places of the two pieces that a piece is merged from. ``made``
-    is the score of that merge, and infinite for single characters.
+    is the score of that merge, and infinite for single characters. ``begins`` tells for the first
+    bits of a hash whether any piece has them.
     """
 
     hashes: np.ndarray
+    begins: np.ndarray
     ids: np.ndarray
     sizes: np.ndarray
     made: np.ndarray
@@ -104,8 +108,12 @@ class Pieces:
         place = {p: i for i, p in enumerate(known)}
         as_bytes = {p.piece: i for i, p in enumerate(proto.pieces) if p.type == BYTE}
         content = {NORMAL: lambda p: p.piece.replace(BLANK, " ").encode(), BYTE: lambda p: bytes([int(p.piece[3:5], 16)])}
+        hashes = np.array([text_hash(p) for p in known], np.uint64)
+        begins = np.zeros(1 << (64 - int(BEGINNING)), bool)
+        begins[hashes >> BEGINNING] = True
         return cls(
-            np.array([text_hash(p) for p in known], np.uint64),
+            hashes,
+            begins,
             np.array([ids[p] for p in known], np.int64),
             np.array([len(p) for p in known], np.int64),
             np.array([scores[p] if len(p) > 1 else np.inf for p in known]),
@@ -160,23 +168,26 @@ class Pieces:
             sums[:, i + 1] = sums[:, i] * BASE + words[:, i].astype(np.uint64) + np.uint64(1)
         # The last piece up to each character, by place; -1 at the start and for unknown characters.
         last, origin = np.full((count, length + 1), -1), np.zeros((count, length + 1), np.int64)
-        rows = np.arange(count)
         for end in range(1, length + 1):
             low = max(0, end - longest)
-            at, fits = self.find(sums[:, end, None] - sums[:, low:end] * power[end - low : 0 : -1])
-            row, start = np.nonzero(fits)
-            before, piece = last[row, start + low], at[row, start]
-            inner = before >= 0
-            pairs = (before[inner] << 32 | piece[inner]).tolist()
-            if fresh := list({p for p in pairs if p not in tested}):
-                both = np.array(fresh)
-                tested.update(zip(fresh, self.stay_apart(both >> 32, both & 0xFFFFFFFF).tolist(), strict=True))
-            fits[row[inner], start[inner]] = [tested[p] for p in pairs]
-            begin = fits.argmax(axis=1)
-            found = fits[rows, begin]
-            last[:, end] = np.where(found, at[rows, begin], -1)
-            origin[:, end] = np.where(found, begin + low, end - 1)
-        path, column = np.full((count, length), -1), length
+            hashes = sums[:, end, None] - sums[:, low:end] * power[end - low : 0 : -1]
+            row, start = np.nonzero(self.begins[hashes >> BEGINNING])
+            piece, known = self.find(hashes[row, start])
+            row, start, piece = row[known], start[known] + low, piece[known]
+            pairs = (last[row, start] << 32 | piece).tolist()
+            fits = list(map(tested.get, pairs))
+            if None in fits:
+                fresh = np.array(list({p for p, fit in zip(pairs, fits, strict=True) if fit is None}))
+                before, after = fresh >> 32, fresh & 0xFFFFFFFF
+                apart = (before < 0) | self.stay_apart(before, after)
+                tested.update(zip(fresh.tolist(), apart.tolist(), strict=True))
+                fits = list(map(tested.get, pairs))
+            fits = np.array(fits, bool)
+            # One piece fits at most. Without any, the character is unknown.
+            origin[:, end] = end - 1
+            last[row[fits], end] = piece[fits]
+            origin[row[fits], end] = start[fits]
+        rows, path, column = np.arange(count), np.full((count, length), -1), length
         place = np.full(count, length)
         while (active := place > 0).any():
             column -= 1
@@ -185,11 +196,10 @@ class Pieces:
             place[active] = origin[rows[active], end]
         return path
 
-    def encode_words(self, words: list[str]) -> list[bytes]:
-        """Piece ids of each word, as the bytes of 32-bit numbers."""
+    def encode_words(self, words: list[str], tested: dict[int, bool]) -> list[bytes]:
+        """Piece ids of each word, as the bytes of 32-bit numbers; ``tested`` as for ``best_paths``."""
         out = [b""] * len(words)
         by_length = defaultdict(list)
-        tested: dict[int, bool] = {}
         for i, word in enumerate(words):
             by_length[len(word)].append(i)
         for length, members in by_length.items():
@@ -229,22 +239,24 @@ class Pieces:
 
 
 class Encoder:
-    """Encodes texts, remembering the pieces of words."""
+    """Encodes texts, remembering the pieces of words and which pairs of pieces stay apart."""
 
     def __init__(self, pieces: Pieces):
-        self.pieces, self.known, self.found = pieces, {}, []
+        self.pieces, self.known, self.found, self.tested = pieces, {}, [], {}
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids start (one entry more)."""
         if len(self.known) > REMEMBERED:
             self.known, self.found = {}, []
+        if len(self.tested) > REMEMBERED:
+            self.tested = {}
         number, words, ends = self.known, [], [0]
         for text in texts:
             marked = (BLANK if self.pieces.prefix and text else "") + text.replace(" ", BLANK)
             words += [number.setdefault(w, len(number)) for w in WORD.findall(marked)]
             ends.append(len(words))
         fresh = list(number)[len(self.found) :] if len(number) > len(self.found) else []
-        self.found += self.pieces.encode_words(fresh)
+        self.found += self.pieces.encode_words(fresh, self.tested)
         if not words:
             return np.zeros(0, np.int32), np.zeros(len(ends), np.int64)
         ids = [self.found[w] for w in words]
