@@ -7,6 +7,7 @@ logistic curve fitted on labelled texts that are in neither dictionary.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -26,9 +27,13 @@ LEVEL = 3
 
 
 def dictionary(texts: list[bytes]) -> bytes:
-    """Equal shares of all texts, as the content of one compression dictionary."""
+    """Equal shares of all texts, as the content of one compression dictionary.
+
+    A text's own hash tells where its share begins, so that openings, middles and ends all occur.
+    """
     share = max(64, DICTIONARY_BYTES // max(1, len(texts)))
-    return b"".join(t[:share] for t in texts)[:DICTIONARY_BYTES]
+    starts = [zlib.crc32(t) % max(1, len(t) - share + 1) for t in texts]
+    return b"".join(t[a : a + share] for t, a in zip(texts, starts, strict=True))[:DICTIONARY_BYTES]
 
 
 @dataclass(frozen=True)
