@@ -1,4 +1,4 @@
-"""Connected components of a graph given as links between 64-bit ids."""
+"""Connected components of a graph given as links between ids."""
 
 from __future__ import annotations
 

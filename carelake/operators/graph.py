@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carelake.llm.components import component_labels
+from carelake.session import shared_dir
+
 
 def identity_links(patients_clean: DataFrame) -> DataFrame:
     """(patient_id, match_key) pairs: rows sharing a key describe the same person.
@@ -20,40 +23,33 @@ def identity_links(patients_clean: DataFrame) -> DataFrame:
     return patients_clean.select("patient_id", key.alias("match_key")).distinct()
 
 
-def connected_components(links: DataFrame, checkpoint: bool = True) -> DataFrame:
-    """Smallest-member label per node of a bipartite node/key graph, by label propagation.
+def connected_components(links: DataFrame) -> DataFrame:
+    """(patient_id, label, members): the smallest id of each id's component and its number of ids.
 
-    Each round gives every key the smallest label among its nodes and every
-    node the smallest label among its keys, until no label changes; the number
-    of rounds is bounded by the graph's diameter. Labels are checkpointed each
-    round to the cluster's checkpoint folder, so lineage stays one round long
-    and a lost executor recomputes at most one round.
+    Ids that share a match key are each linked to the smallest of them. Most ids share none, so
+    only the few linked ones take part in the rounds of the search. Joins with tables of one row
+    per patient are sort-merge joins: the compressed size of such a table's files can be far
+    below the broadcast limit when its rows would fill the driver.
     """
+    shared = links.where("match_key is not null").groupBy("match_key").agg(
+        F.min("patient_id").alias("lowest"), F.max("patient_id").alias("highest")
+    )
+    shared = shared.where("lowest < highest").select("match_key", "lowest")
+    pairs = links.join(shared.hint("merge"), "match_key").select(F.col("patient_id").alias("a"), F.col("lowest").alias("b"))
+    linked = component_labels(pairs)
+    sizes = linked.groupBy("label").agg(F.count(F.lit(1)).alias("members"))
+    found = linked.join(sizes.hint("merge"), "label").select(F.col("node").alias("patient_id"), "label", "members")
     nodes = links.select("patient_id").distinct()
-    edges = links.where(F.col("match_key").isNotNull())
-    labels = nodes.select("patient_id", F.col("patient_id").alias("label"))
-    while True:
-        key_min = edges.join(labels, "patient_id").groupBy("match_key").agg(F.min("label").alias("key_label"))
-        via_keys = edges.join(key_min, "match_key").groupBy("patient_id").agg(F.min("key_label").alias("via"))
-        updated = labels.join(via_keys, "patient_id", "left").select(
-            "patient_id",
-            F.least("label", F.coalesce("via", "label")).alias("label"),
-            (F.col("via") < F.col("label")).alias("_changed"),
-        )
-        updated = updated.checkpoint() if checkpoint else updated.cache()
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
+    return nodes.join(found.hint("merge"), "patient_id", "left").select(
+        "patient_id", F.coalesce("label", "patient_id").alias("label"), F.coalesce("members", F.lit(1)).alias("members")
+    )
 
 
 def patient_identity_clusters(patients_clean: DataFrame) -> DataFrame:
     """One row per distinct clean patient id: its cluster (smallest id in it) and cluster size."""
-    labels = connected_components(identity_links(patients_clean))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        "patient_id", F.col("label").alias("cluster_id"), "cluster_size"
-    )
+    shared_dir(patients_clean.sparkSession)
+    labels = connected_components(identity_links(patients_clean).checkpoint())
+    return labels.select("patient_id", F.col("label").alias("cluster_id"), F.col("members").alias("cluster_size"))
 
 
 def code_transitions(procedures_clean: DataFrame) -> DataFrame:
