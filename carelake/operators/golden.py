@@ -18,6 +18,13 @@ def latest(column: str) -> Column:
     return F.max(dated)[column].alias(column)
 
 
+def merged_roster(patients_clean: DataFrame, person: DataFrame) -> DataFrame:
+    """One row per person with its ids and newest attributes; the ids of all persons stay off the driver."""
+    return patients_clean.join(person.hint("merge"), "patient_id").groupBy("person_id").agg(
+        F.sort_array(F.collect_set("patient_id")).alias("patient_ids"), *[latest(c) for c in ATTRIBUTES]
+    )
+
+
 def golden_patients(
     patients_clean: DataFrame,
     clusters: DataFrame,
@@ -45,9 +52,7 @@ def golden_patients(
     )
     procedure_totals = counted["procedures"].agg(F.count(F.lit(1)).alias("total_procedures"))
 
-    merged = patients_clean.join(person, "patient_id").groupBy("person_id").agg(
-        F.sort_array(F.collect_set("patient_id")).alias("patient_ids"), *[latest(c) for c in ATTRIBUTES]
-    )
+    merged = merged_roster(patients_clean, person)
     total = F.coalesce("total_claim_amount", F.lit(0.0))
     roster = merged.join(claim_totals, "person_id", "left").join(procedure_totals, "person_id", "left").select(
         "person_id",

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from carelake.operators import graph
+from carelake import queries as q
+from carelake.operators import golden, graph
 from carelake.session import shared_dir
+from tests.conftest import data_root
 from tests.test_plans import plan_text
 
 
@@ -15,3 +17,10 @@ def test_identity_links_are_followed_without_broadcasting_patients(spark):
     assert "BroadcastHashJoin" not in plan_text(found)
     rows = {r.patient_id: (r.label, r.members) for r in found.collect()}
     assert rows == {f"P{i:02}": ("P00", 20) for i in range(20)} | {"Q1": ("Q1", 1), "Q2": ("Q2", 1)}
+
+
+def test_merged_roster_does_not_broadcast_persons(spark):
+    person = spark.createDataFrame([("P1", "P1"), ("P2", "P1")], "patient_id string, person_id string")
+    merged = golden.merged_roster(q.Clean(spark, f"{data_root()}/sf0.001").patients, person)
+    text = plan_text(merged)
+    assert "SortMergeJoin [patient_id" in text and "Inner, BuildRight" not in text
