@@ -370,7 +370,9 @@ def frequent_procedure_sets(spark: SparkSession, root: str) -> DataFrame:
 def claim_denial_model(spark: SparkSession, root: str) -> DataFrame:
     """Train the denial model, save it and the scores, and return the saved scores."""
     out = fresh_dir(spark, "denial-model")
-    scores = models.claim_denial_model(Clean(spark, root).enriched(), f"{out}/model")
+    # Training reads the claims several times, so their joins run once and not for each pass.
+    Clean(spark, root).enriched().write.parquet(f"{out}/claims")
+    scores = models.claim_denial_model(spark.read.parquet(f"{out}/claims"), f"{out}/model")
     scores.write.mode("overwrite").parquet(f"{out}/scores")
     return spark.read.parquet(f"{out}/scores")
 

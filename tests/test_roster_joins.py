@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from carelake import queries as q
-from carelake.operators import golden, graph
+from carelake.operators import golden, graph, models
 from carelake.session import shared_dir
 from tests.conftest import data_root
 from tests.test_plans import plan_text
@@ -24,3 +24,15 @@ def test_merged_roster_does_not_broadcast_persons(spark):
     merged = golden.merged_roster(q.Clean(spark, f"{data_root()}/sf0.001").patients, person)
     text = plan_text(merged)
     assert "SortMergeJoin [patient_id" in text and "Inner, BuildRight" not in text
+
+
+def test_denial_model_trains_on_stored_claims(spark, monkeypatch):
+    given = []
+
+    def model(claims, path):
+        given.append(plan_text(claims))
+        return claims.select("claim_id")
+
+    monkeypatch.setattr(models, "claim_denial_model", model)
+    q.claim_denial_model(spark, f"{data_root()}/sf0.001")
+    assert "Join" not in given[0]
