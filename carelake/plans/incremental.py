@@ -89,32 +89,40 @@ def latest_claim_versions(rows: DataFrame) -> DataFrame:
 
     ``rows`` are raw claim rows, optionally with a ``versions`` count each
     (a previously merged row); rows without one count once. The newest version
-    is chosen with a single ``max_by`` per claim id, so versions of one claim
-    never need to be sorted together.
+    is the greatest one by VERSION_ORDER, which holds every column but the id, so versions of one
+    claim never need to be sorted together.
     """
     counted = rows if "versions" in rows.columns else rows.withColumn("versions", F.lit(1).cast("bigint"))
     keyed = counted.where(F.col("claim_id").isNotNull())
     best = keyed.groupBy("claim_id").agg(
-        F.max_by(F.struct(*RAW_CLAIM_COLUMNS), F.struct(*VERSION_ORDER)).alias("row"),
-        F.sum("versions").cast("bigint").alias("versions"),
+        F.max(F.struct(*VERSION_ORDER)).alias("row"), F.sum("versions").cast("bigint").alias("versions")
     )
-    return best.select(*[F.col(f"row.{c}").alias(c) for c in RAW_CLAIM_COLUMNS], "versions")
+    return _unpacked(best)
+
+
+def _unpacked(best: DataFrame) -> DataFrame:
+    """Raw claim columns from ``claim_id`` and ``row``, a struct of the others."""
+    return best.select("claim_id", *[F.col(f"row.{c}").alias(c) for c in RAW_CLAIM_COLUMNS[1:]], "versions")
 
 
 def merge_claim_delivery(current: DataFrame, delivery: DataFrame) -> DataFrame:
     """Update existing claim ids and insert new ones from a delivery; older versions never win.
 
-    Only claim ids named in the delivery are recomputed; the rest pass through.
+    The delivery is first reduced to one row per claim id, so the current table is shuffled once.
     """
-    arriving = delivery.select(*RAW_CLAIM_COLUMNS).where(F.col("claim_id").isNotNull())
-    touched = arriving.select("claim_id").distinct()
-    untouched = current.join(touched, "claim_id", "left_anti")
-    recomputed = latest_claim_versions(
-        current.join(touched, "claim_id", "left_semi").unionByName(
-            arriving.withColumn("versions", F.lit(1).cast("bigint"))
+    arrived = latest_claim_versions(delivery.select(*RAW_CLAIM_COLUMNS))
+    old, new = (
+        rows.select("claim_id", F.struct(*VERSION_ORDER).alias(f"{side}_row"), F.col("versions").alias(f"{side}_versions"))
+        for side, rows in (("old", current), ("new", arrived))
+    )
+    both = old.join(new, "claim_id", "full")
+    return _unpacked(
+        both.select(
+            "claim_id",
+            F.greatest("old_row", "new_row").alias("row"),
+            (F.coalesce("old_versions", F.lit(0)) + F.coalesce("new_versions", F.lit(0))).alias("versions"),
         )
     )
-    return untouched.unionByName(recomputed)
 
 
 def init_current_claims(tables: VersionedTables, spark: SparkSession) -> None:
