@@ -16,7 +16,7 @@ import os
 import re
 from collections import defaultdict
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,10 +34,12 @@ BEGINNING = np.uint64(44)
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 #: The model type whose pieces come from merging pairs.
 MERGES = 2
-#: Words, and pairs of pieces, that a task remembers before it starts anew.
+#: Words that a task remembers before it starts anew.
 REMEMBERED = 200_000
+#: Shift that leaves the first 20 bits of a pair's hash, its place among the remembered pairs.
+PAIR_PLACE = np.uint64(44)
 #: Characters encoded between two results of a task.
-CHARACTERS_AT_ONCE = 1 << 19
+CHARACTERS_AT_ONCE = 1 << 21
 
 
 def powers(count: int) -> np.ndarray:
@@ -65,6 +67,35 @@ def last_merge(text: str, scores: dict[str, float]) -> tuple[str, str] | None:
     return parts[0], parts[1]
 
 
+class Pairs:
+    """Which pairs of pieces stay apart, as far as remembered.
+
+    Every pair has one place, given by its hash, and a later pair of the same place replaces it.
+    So the memory is fixed, and many pairs are looked up at once.
+    """
+
+    def __init__(self, pieces: Pieces):
+        self.pieces = pieces
+        count = 1 << (64 - int(PAIR_PLACE))
+        self.pairs, self.apart = np.full(count, -1), np.zeros(count, bool)
+
+    def stay_apart(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """As ``Pieces.stay_apart``; ``first`` is -1 where no piece comes before, which always fits."""
+        pairs = (first + 1) << 32 | second
+        places = (pairs.view(np.uint64) * BASE) >> PAIR_PLACE
+        apart = self.apart[places]
+        fresh = np.flatnonzero(self.pairs[places] != pairs)
+        if len(fresh):
+            new, inverse = np.unique(pairs[fresh], return_inverse=True)
+            before, after = (new >> 32) - 1, new & 0xFFFFFFFF
+            found = (before < 0) | self.pieces.stay_apart(before, after)
+            apart[fresh] = found[inverse]
+            # Of new pairs with one place, the same one must leave both its name and its answer.
+            into, which = np.unique((new.view(np.uint64) * BASE) >> PAIR_PLACE, return_index=True)
+            self.pairs[into], self.apart[into] = new[which], found[which]
+        return apart
+
+
 @dataclass(frozen=True)
 class Pieces:
     """A vocabulary: its pieces in the order of their hashes, and the bytes of all ids.
@@ -154,7 +185,7 @@ class Pieces:
             first_grows, second_grows = first_grows[more], second_grows[more]
         return apart
 
-    def best_paths(self, words: np.ndarray, tested: dict[int, bool]) -> np.ndarray:
+    def best_paths(self, words: np.ndarray, tested: Pairs) -> np.ndarray:
         """For equal-length words given as rows of code points, the ids of their pieces.
 
         Rows are filled with -1 in front. A character that no piece holds is ``-2 - code point``.
@@ -174,15 +205,7 @@ class Pieces:
             row, start = np.nonzero(self.begins[hashes >> BEGINNING])
             piece, known = self.find(hashes[row, start])
             row, start, piece = row[known], start[known] + low, piece[known]
-            pairs = (last[row, start] << 32 | piece).tolist()
-            fits = list(map(tested.get, pairs))
-            if None in fits:
-                fresh = np.array(list({p for p, fit in zip(pairs, fits, strict=True) if fit is None}))
-                before, after = fresh >> 32, fresh & 0xFFFFFFFF
-                apart = (before < 0) | self.stay_apart(before, after)
-                tested.update(zip(fresh.tolist(), apart.tolist(), strict=True))
-                fits = list(map(tested.get, pairs))
-            fits = np.array(fits, bool)
+            fits = tested.stay_apart(last[row, start], piece)
             # One piece fits at most. Without any, the character is unknown.
             origin[:, end] = end - 1
             last[row[fits], end] = piece[fits]
@@ -196,7 +219,7 @@ class Pieces:
             place[active] = origin[rows[active], end]
         return path
 
-    def encode_words(self, words: list[str], tested: dict[int, bool]) -> list[bytes]:
+    def encode_words(self, words: list[str], tested: Pairs) -> list[bytes]:
         """Piece ids of each word, as the bytes of 32-bit numbers; ``tested`` as for ``best_paths``."""
         out = [b""] * len(words)
         by_length = defaultdict(list)
@@ -242,25 +265,24 @@ class Encoder:
     """Encodes texts, remembering the pieces of words and which pairs of pieces stay apart."""
 
     def __init__(self, pieces: Pieces):
-        self.pieces, self.known, self.found, self.tested = pieces, {}, [], {}
+        self.pieces, self.tested = pieces, Pairs(pieces)
+        # A word that is looked up for the first time gets the next number.
+        self.number, self.found = defaultdict(), []
+        self.number.default_factory = self.number.__len__
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids start (one entry more)."""
-        if len(self.known) > REMEMBERED:
-            self.known, self.found = {}, []
-        if len(self.tested) > REMEMBERED:
-            self.tested = {}
-        number, words, ends = self.known, [], [0]
+        if len(self.number) > REMEMBERED:
+            self.number.clear()
+            self.found.clear()
+        words, ends = [], [0]
         for text in texts:
             marked = (BLANK if self.pieces.prefix and text else "") + text.replace(" ", BLANK)
-            words += [number.setdefault(w, len(number)) for w in WORD.findall(marked)]
+            words.extend(map(self.number.__getitem__, WORD.findall(marked)))
             ends.append(len(words))
-        fresh = list(number)[len(self.found) :] if len(number) > len(self.found) else []
-        self.found += self.pieces.encode_words(fresh, self.tested)
-        if not words:
-            return np.zeros(0, np.int32), np.zeros(len(ends), np.int64)
-        ids = [self.found[w] for w in words]
-        sizes = np.r_[0, np.cumsum(list(map(len, ids)))] // 4
+        self.found += self.pieces.encode_words(list(islice(self.number, len(self.found), None)), self.tested)
+        ids = list(map(self.found.__getitem__, words))
+        sizes = np.cumsum(np.fromiter(chain([0], map(len, ids)), np.int64, len(ids) + 1)) // 4
         return np.frombuffer(b"".join(ids), np.int32), sizes[ends]
 
 

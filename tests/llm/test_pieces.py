@@ -6,6 +6,7 @@ import random
 import pytest
 import sentencepiece
 
+from carelake.llm import pieces as encoding
 from carelake.llm.pieces import MODEL, Encoder, Pieces, decoded_documents, encoded_documents
 
 ODD = ["", " ", "  two  blanks ", "a", "é漢字𐍈", "tab\there\n\nnew", "x" * 300, "١٢٣ ñandú", "\x00\x7f", "   "]
@@ -33,6 +34,17 @@ def test_same_ids_as_the_library(pieces, library):
         assert pieces.decode(ids[low:high].tolist()) == text
 
 
+def test_same_ids_after_forgetting(pieces, library, monkeypatch):
+    """Words are forgotten after every call, and nearly all pairs share a place with others."""
+    monkeypatch.setattr(encoding, "REMEMBERED", 0)
+    monkeypatch.setattr(encoding, "PAIR_PLACE", encoding.np.uint64(60))
+    rng, encoder = random.Random(5), Encoder(pieces)
+    for _ in range(30):
+        text = "".join(rng.choices("abcdeeilnorstuu é.", k=2000))
+        assert encoder.encode([text])[0].tolist() == library.encode(text)
+    assert len(encoder.tested.pairs) == 16
+
+
 def test_whole_documents_as_the_library(spark, pieces, library):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     documents = spark.read.parquet(f"{folder}/documents.parquet")
