@@ -62,17 +62,31 @@ class VersionedTables:
 def run_merges(
     stream: DataFrame,
     tables: VersionedTables,
-    merge: Callable[[dict[str, DataFrame], DataFrame], dict[str, DataFrame]],
+    merge: Callable[[dict[str, DataFrame], DataFrame, Callable[[DataFrame], DataFrame]], dict[str, DataFrame]],
     checkpoint_dir: str,
 ) -> None:
-    """Apply ``merge(previous tables, micro-batch)`` to each micro-batch, committing a version per batch."""
+    """Apply ``merge(previous tables, micro-batch, keep)`` to each micro-batch, committing a version per batch.
+
+    Rows that several of the tables are made from are computed once if ``merge`` passes them
+    through ``keep``. They are released when the version is written.
+    """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         previous = tables.latest_before(batch_id)
         if previous is None:
             raise ValueError("initialise the tables before merging deliveries")
         prior = {n: tables.read(n, previous) for n in tables.names}
-        tables.write(batch_id, merge(prior, batch))
+        kept: list[DataFrame] = []
+
+        def keep(rows: DataFrame) -> DataFrame:
+            kept.append(rows.persist())
+            return rows
+
+        try:
+            tables.write(batch_id, merge(prior, batch, keep))
+        finally:
+            for rows in kept:
+                rows.unpersist()
 
     run_available(stream.writeStream.foreachBatch(per_batch), checkpoint_dir)
 
@@ -135,7 +149,7 @@ def claims_upsert_stream(spark: SparkSession, stream: DataFrame, table_dir: str,
     tables = VersionedTables(spark, table_dir, ["current"])
     if tables.latest_before(0) is None:
         init_current_claims(tables, spark)
-    run_merges(stream, tables, lambda prior, b: {"current": merge_claim_delivery(prior["current"], b)}, checkpoint_dir)
+    run_merges(stream, tables, lambda prior, b, _: {"current": merge_claim_delivery(prior["current"], b)}, checkpoint_dir)
     return tables
 
 
@@ -181,20 +195,24 @@ def merge_patient_delivery(
     patients_clean: DataFrame,
     as_of: date,
     rules: Rules = DEFAULT_RULES,
+    keep: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> dict[str, DataFrame]:
-    """Fold one micro-batch of deliveries into the roll-ups and re-publish touched patients' rows."""
+    """Fold one micro-batch of deliveries into the roll-ups and re-publish touched patients' rows.
+
+    All three tables need the delivery's roll-ups; ``keep`` may store them in between.
+    """
     claims = quality.claims_clean(
         batch.where(F.col("kind") == "claim").select(*[f.name for f in CLAIMS_SCHEMA.fields]), as_of, rules
     )
     procedures = quality.procedures_clean(
         batch.where(F.col("kind") == "procedure").select(*[f.name for f in PROCEDURES_SCHEMA.fields])
     )
-    delta_c = enrich.claim_rollup(claims)
-    delta_p = enrich.procedure_rollup(procedures)
-    touched = delta_c.select("patient_id").unionByName(delta_p.select("patient_id")).distinct()
+    delta_c = keep(enrich.claim_rollup(claims))
+    delta_p = keep(enrich.procedure_rollup(procedures))
+    touched = keep(delta_c.select("patient_id").unionByName(delta_p.select("patient_id")).distinct())
     old_c, old_p = prior["claim_totals"], prior["procedure_totals"]
-    new_c = _merge_claim_totals(old_c.join(touched, "patient_id", "left_semi"), delta_c)
-    new_p = _merge_procedure_totals(old_p.join(touched, "patient_id", "left_semi"), delta_p)
+    new_c = keep(_merge_claim_totals(old_c.join(touched, "patient_id", "left_semi"), delta_c))
+    new_p = keep(_merge_procedure_totals(old_p.join(touched, "patient_id", "left_semi"), delta_p))
     roster = patients_clean.join(touched, "patient_id", "left_semi")
     summary_rows = enrich.summary_from_rollups(roster, new_c, new_p, rules)
     return {
@@ -232,9 +250,15 @@ def patient_summary_stream(
 ) -> VersionedTables:
     """Maintain the published patient summary from a stream of claim and procedure deliveries."""
     tables = VersionedTables(spark, table_dir, ["claim_totals", "procedure_totals", "summary"])
-    if tables.latest_before(0) is None:
-        init_patient_summary(tables, spark, patients_clean)
-    run_merges(
-        stream, tables, lambda prior, b: merge_patient_delivery(prior, b, patients_clean, as_of), checkpoint_dir
-    )
+    cached = patients_clean.is_cached
+    roster = patients_clean if cached else patients_clean.persist()
+    try:
+        if tables.latest_before(0) is None:
+            init_patient_summary(tables, spark, roster)
+        run_merges(
+            stream, tables, lambda prior, b, keep: merge_patient_delivery(prior, b, roster, as_of, keep=keep), checkpoint_dir
+        )
+    finally:
+        if not cached:
+            roster.unpersist()
     return tables
