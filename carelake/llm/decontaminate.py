@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from carelake.llm import bytesets
 
-#: Benchmark items, at most about, that are held in memory for one pass over the index.
+#: Benchmark items, at most about, that are cut into phrases at once.
 ITEMS_PER_PASS = 50_000
 
 INDEX_SCHEMA = (
@@ -38,6 +38,30 @@ def hashed_words(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nd
         yield low, high, bytesets.word_hashes(part, starts, ends), first
 
 
+def index_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``positional_index`` for batches of doc_id and text."""
+    for batch in batches:
+        ids = batch.column("doc_id")
+        for low, high, hashes, first in hashed_words(batch.column("text")):
+            order = np.argsort(hashes, kind="stable").astype(np.int32)
+            values = hashes[order]
+            starts = np.flatnonzero(np.r_[True, values[1:] != values[:-1]]) if len(values) else order
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([ids.slice(low, high - low).to_pylist()], pa.list_(pa.int64())),
+                    pa.array([first], pa.list_(pa.int64())),
+                    pa.array([values[starts].tobytes()], pa.binary()),
+                    pa.array([starts.astype(np.int32).tobytes()], pa.binary()),
+                    pa.array([order.tobytes()], pa.binary()),
+                ],
+                ["doc_ids", "first_words", "terms", "term_starts", "positions"],
+            )
+
+
+def ids_and_texts(documents: DataFrame) -> DataFrame:
+    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+
 def positional_index(documents: DataFrame) -> DataFrame:
     """One row per megabyte of documents: their ids and first word numbers, and for every
     distinct word its hash and sorted word numbers.
@@ -45,27 +69,7 @@ def positional_index(documents: DataFrame) -> DataFrame:
     Words are lower-cased (A-Z) runs of ASCII letters and digits and of all non-ASCII
     characters. Null and empty texts are kept without words.
     """
-
-    def build(batches):
-        for batch in batches:
-            ids = batch.column("doc_id")
-            for low, high, hashes, first in hashed_words(batch.column("text")):
-                order = np.argsort(hashes, kind="stable").astype(np.int32)
-                values = hashes[order]
-                starts = np.flatnonzero(np.r_[True, values[1:] != values[:-1]]) if len(values) else order
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([ids.slice(low, high - low).to_pylist()], pa.list_(pa.int64())),
-                        pa.array([first], pa.list_(pa.int64())),
-                        pa.array([values[starts].tobytes()], pa.binary()),
-                        pa.array([starts.astype(np.int32).tobytes()], pa.binary()),
-                        pa.array([order.tobytes()], pa.binary()),
-                    ],
-                    ["doc_ids", "first_words", "terms", "term_starts", "positions"],
-                )
-
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.mapInArrow(build, INDEX_SCHEMA)
+    return ids_and_texts(documents).mapInArrow(index_rows, INDEX_SCHEMA)
 
 
 @dataclass(frozen=True)
@@ -156,62 +160,54 @@ def item_phrases(items: list[tuple[int, str | None]], window: int) -> Phrases:
     )
 
 
-def phrase_hits(index: DataFrame, blocks: list[Phrases]) -> DataFrame:
-    """(doc_id, n_words, hits, items) per indexed document.
+def phrase_hits(documents: DataFrame, blocks: list[Phrases]) -> DataFrame:
+    """(doc_id, n_words, hits, items) per document.
 
     ``hits`` holds the numbers of words inside any occurrence, ``items`` the items with one.
-    Every block of phrases is one pass over the index rows, which carry what was found on.
+    Each row of the positional index is built, searched for every block of phrases and summed up
+    by the same Python worker. Steps of their own would each keep one more worker per task.
     """
-
-    def search(shared):
-        def find(batches):
-            for batch in batches:
-                for row in batch.to_pylist():
-                    held = Index.unpack(row)
-                    spans, owned = [np.zeros((0, 2), np.int64)], [np.zeros((0, 2), np.int64)]
-                    for size, (words, owners) in shared.value.by_length.items():
-                        places = held.places(words)
-                        for i in np.flatnonzero((places >= 0).all(axis=1)).tolist():
-                            starts = held.phrase(places[i])
-                            docs = np.unique(np.searchsorted(held.first, starts, side="right") - 1)
-                            spans.append(np.stack([starts, starts + size], axis=1))
-                            owned += [np.stack([docs, np.full(len(docs), o)], axis=1) for o in owners[i]]
-                    row["spans"] = (row["spans"] or b"") + np.concatenate(spans).tobytes()
-                    row["owned"] = (row["owned"] or b"") + np.unique(np.concatenate(owned), axis=0).tobytes()
-                    yield pa.RecordBatch.from_pylist([row], schema=batch.schema)
-
-        return find
-
-    def summarise(batches):
-        for batch in batches:
+    context = documents.sparkSession.sparkContext
+    shared = [context.broadcast(phrases) for phrases in blocks]
+
+    def search(held: Index) -> tuple[np.ndarray, np.ndarray]:
+        """The (start, end) words of all occurrences, and the (document, item) pairs with one."""
+        spans, owned = [np.zeros((0, 2), np.int64)], [np.zeros((0, 2), np.int64)]
+        for phrases in shared:
+            for size, (words, owners) in phrases.value.by_length.items():
+                places = held.places(words)
+                for i in np.flatnonzero((places >= 0).all(axis=1)).tolist():
+                    starts = held.phrase(places[i])
+                    docs = np.unique(np.searchsorted(held.first, starts, side="right") - 1)
+                    spans.append(np.stack([starts, starts + size], axis=1))
+                    owned += [np.stack([docs, np.full(len(docs), o)], axis=1) for o in owners[i]]
+        return np.concatenate(spans), np.unique(np.concatenate(owned), axis=0)
+
+    def find(batches):
+        for batch in index_rows(batches):
             for row in batch.to_pylist():
+                spans, owned = search(Index.unpack(row))
                 first = np.array(row["first_words"], np.int64)
-                spans = np.frombuffer(row["spans"] or b"", np.int64).reshape(-1, 2)
                 depth = np.zeros(first[-1] + 1, np.int64)
                 np.add.at(depth, spans[:, 0], 1)
                 np.add.at(depth, spans[:, 1], -1)
                 inside = np.flatnonzero(np.cumsum(depth) > 0)
                 cuts = np.searchsorted(inside, first)
-                items = defaultdict(set)
-                for doc, item in np.frombuffer(row["owned"] or b"", np.int64).reshape(-1, 2).tolist():
-                    items[doc].add(item)
+                items = defaultdict(list)
+                for doc, item in owned.tolist():
+                    items[doc].append(item)
                 docs = range(len(row["doc_ids"]))
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(row["doc_ids"], pa.int64()),
                         pa.array(np.diff(first), pa.int64()),
                         pa.array([inside[cuts[d] : cuts[d + 1]] - first[d] for d in docs], pa.list_(pa.int64())),
-                        pa.array([sorted(items[d]) if d in items else [] for d in docs], pa.list_(pa.int64())),
+                        pa.array([items.get(d, []) for d in docs], pa.list_(pa.int64())),
                     ],
                     ["doc_id", "n_words", "hits", "items"],
                 )
 
-    context = index.sparkSession.sparkContext
-    found = index.withColumns({c: F.lit(None).cast("binary") for c in ("spans", "owned")})
-    for phrases in blocks:
-        found = found.mapInArrow(search(context.broadcast(phrases)), found.schema)
-    found = found.select("doc_ids", "first_words", "spans", "owned")
-    return found.mapInArrow(summarise, "doc_id long, n_words long, hits array<long>, items array<long>")
+    return ids_and_texts(documents).mapInArrow(find, "doc_id long, n_words long, hits array<long>, items array<long>")
 
 
 def near_terms(index: DataFrame, terms: list[str], within: int) -> DataFrame:
@@ -249,7 +245,7 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, window: int =
     passes = -(-items.count() // ITEMS_PER_PASS)
     share = F.pmod(F.xxhash64("item_id", "text"), F.lit(max(1, passes)))
     blocks = [item_phrases([tuple(r) for r in items.where(share == k).collect()], window) for k in range(passes)]
-    found = phrase_hits(positional_index(documents), blocks)
+    found = phrase_hits(documents, blocks)
     names = F.array_sort(F.transform("items", lambda i: i.cast("string")))
     hit = F.size("hits").cast("long")
     return found.select(

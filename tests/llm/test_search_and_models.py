@@ -41,6 +41,13 @@ def test_benchmark_overlap_equals_scanning_for_every_window(spark, monkeypatch):
     assert sorted(map(str, (tuple(r) for r in found.drop("items").collect()))) == sorted(map(str, expected))
 
 
+def test_benchmark_overlap_needs_one_python_worker_per_task(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "ITEMS_PER_PASS", 1)
+    benchmark = spark.createDataFrame([(1, "a b"), (2, "c d"), (3, "e f")], "item_id long, text string")
+    found = decontaminate.benchmark_overlap(spark.createDataFrame([(1, "a b c")], "doc_id long, text string"), benchmark)
+    assert found._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+
+
 def test_near_terms(spark):
     docs = spark.createDataFrame([(1, "x a b c y"), (2, "a q q q q c"), (3, "c"), (4, "a"), (5, "c a")], "doc_id long, text string")
     found = decontaminate.near_terms(decontaminate.positional_index(docs), ["a", "c"], 2)
